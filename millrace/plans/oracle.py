@@ -1,0 +1 @@
+"""Reference SQL gathered for the test suite."""

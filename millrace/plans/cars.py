@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import running
+from millrace.plans import duck
 from millrace.operators.records import conform_cars, decode_cars
 from millrace.sources.kafka import write_kafka
 from millrace.sources.tables import read_table
@@ -190,3 +191,66 @@ def car_spec_clusters(spark: SparkSession, sf_dir: str, k: int = 4, seed: int =
         *[F.avg(c).alias(f"avg_{c}") for c in cols],
         F.mode("Origin").alias("commonest_origin"),
     ).orderBy("cluster")
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
+
+CARS_DECODED_SQL = f"""
+SELECT
+  {duck.j_string('value', 'Name')} AS Name,
+  {duck.j_double('value', 'Miles_per_Gallon')} AS Miles_per_Gallon,
+  {duck.j_bigint('value', 'Cylinders')} AS Cylinders,
+  {duck.j_double('value', 'Displacement')} AS Displacement,
+  {duck.j_bigint('value', 'Horsepower')} AS Horsepower,
+  {duck.j_bigint('value', 'Weight_in_lbs')} AS Weight_in_lbs,
+  {duck.j_double('value', 'Acceleration')} AS Acceleration,
+  {duck.j_string('value', 'Year')} AS Year,
+  {duck.j_string('value', 'Origin')} AS Origin
+FROM car_lines
+"""
+
+
+def _conformed_number(field: str, sqltype: str) -> str:
+    text = f"trim({duck.j_string('value', field)}, ' ')"
+    number = (
+        f"CASE WHEN json_type({duck.object_or_null('value')}, '$.{field}') IN {duck.NUMBER_JSON} "
+        f"THEN TRY_CAST({'trunc(' if sqltype == 'BIGINT' else '('}TRY_CAST(({duck.object_or_null('value')}) ->> '$.{field}' AS DOUBLE)) AS {sqltype}) END"
+    )
+    if sqltype == "BIGINT":
+        spelled = duck.trunc_int_text(text, "BIGINT")
+    else:
+        spelled = f"CASE WHEN regexp_full_match({text}, '{duck.DECIMAL_RE}') THEN TRY_CAST({text} AS DOUBLE) END"
+    return f"coalesce({number}, {spelled})"
+
+
+CARS_CONFORMED_SQL = f"""
+SELECT
+  {duck.j_string('value', 'Name')} AS Name,
+  {_conformed_number('Miles_per_Gallon', 'DOUBLE')} AS Miles_per_Gallon,
+  {_conformed_number('Cylinders', 'BIGINT')} AS Cylinders,
+  {_conformed_number('Displacement', 'DOUBLE')} AS Displacement,
+  {_conformed_number('Horsepower', 'BIGINT')} AS Horsepower,
+  {_conformed_number('Weight_in_lbs', 'BIGINT')} AS Weight_in_lbs,
+  {_conformed_number('Acceleration', 'DOUBLE')} AS Acceleration,
+  {duck.j_string('value', 'Year')} AS Year,
+  {duck.j_string('value', 'Origin')} AS Origin
+FROM car_lines
+"""
+
+CAR_NAMES_SQL = f"SELECT Name AS value FROM ({CARS_DECODED_SQL})"
+POWERFUL_CARS_SQL = f"SELECT * FROM ({CARS_DECODED_SQL}) WHERE Horsepower > {THRESHOLD}"
+POWERFUL_CAR_COUNT_SQL = f"SELECT count(*) FILTER (WHERE Horsepower > {THRESHOLD}) AS count FROM ({CARS_DECODED_SQL})"
+AVERAGE_HORSEPOWER_SQL = f"SELECT avg(Horsepower) AS avg_horsepower FROM ({CARS_DECODED_SQL})"
+CARS_PER_ORIGIN_SQL = f"SELECT Origin, count(*) AS count FROM ({CARS_DECODED_SQL}) GROUP BY Origin"
+CARS_PER_ORIGIN_BY_KEY_SQL = f"SELECT Origin AS key, count(*) AS count FROM ({CARS_DECODED_SQL}) GROUP BY Origin"
+CARS_TO_KAFKA_NAMES_SQL = f"SELECT upper(Name) AS key, Name AS value FROM ({CARS_DECODED_SQL})"
+CARS_TO_KAFKA_JSON_SQL = f"""
+SELECT Name AS key,
+       json_merge_patch('{{}}', json_object('Name', Name, 'Horsepower', Horsepower, 'Origin', Origin))::VARCHAR AS value
+FROM ({CARS_DECODED_SQL})
+"""
+ORIGIN_HORSEPOWER_SUMMARY_SQL = f"""
+SELECT Origin, count(*) AS cars, count(Horsepower) AS with_horsepower, min(Horsepower) AS min_horsepower,
+       max(Horsepower) AS max_horsepower, avg(Horsepower) AS avg_horsepower
+FROM ({CARS_DECODED_SQL}) GROUP BY Origin
+"""

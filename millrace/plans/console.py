@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.numbers import lenient_int
 from millrace.operators.aggregates import running, running_with, value_counts
 from millrace.operators.windows import windowed
+from millrace.plans import duck
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.sinks import parquet_sink, run_available_now
 from millrace.workspace import run_dir
@@ -109,3 +110,21 @@ def start_passthrough_continuous(lines_stream: DataFrame, checkpoint: str, sink_
 def lines_passthrough_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line, unchanged: what the pass-through job delivers over the whole feed."""
     return _lines(spark, sf_dir).select("value")
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
+
+_TRIMMED = "trim(value, ' ')"
+LENIENT_NUMBERS_SQL = f"SELECT seq, {duck.trunc_int_text(_TRIMMED)} AS number FROM console_lines"
+SHORT_LINES_SQL = "SELECT value FROM console_lines WHERE length(value) < 5"
+CONSOLE_LINE_COUNT_SQL = "SELECT count(*) AS lineCount FROM console_lines"
+NUMBER_SUM_SQL = f"SELECT CAST(sum(number) AS BIGINT) AS agg_so_far FROM ({LENIENT_NUMBERS_SQL})"
+NUMBER_AVG_SQL = f"SELECT avg(number) AS agg_so_far FROM ({LENIENT_NUMBERS_SQL})"
+NUMBER_MIN_SQL = f"SELECT min(number) AS agg_so_far FROM ({LENIENT_NUMBERS_SQL})"
+LINE_VALUE_COUNTS_SQL = "SELECT value AS name, count(*) AS count FROM console_lines GROUP BY value"
+CHARS_PER_PROCESSING_WINDOW_SQL = f"""
+SELECT s AS start, s + INTERVAL 10 SECOND AS "end", CAST(sum(length(value)) AS BIGINT) AS charCount
+FROM (SELECT {duck.bucket('arrived', 10)} AS s, value FROM console_lines) GROUP BY s
+"""
+CONSOLE_LINES_TO_FOLDER_SQL = "SELECT seq, batch, arrived, value FROM console_lines"
+LINES_PASSTHROUGH_CONTINUOUS_SQL = "SELECT value FROM console_lines"

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.aggregates import ratio_of_sums, storage_ratio
 from millrace.operators.records import decode_post_lines
 from millrace.operators.state import fold_totals_by_key
+from millrace.plans import duck
 from millrace.sources.tables import read_table
 from millrace.streaming.replay import Replay
 from millrace.streaming.sinks import BatchFolders, drive_replay, foreach_batch_sink
@@ -82,3 +83,39 @@ def post_type_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum(F.col("storageUsed").cast("bigint")).alias("total_storage"),
     ).select("postType", "lines", "total_count", "total_storage",
              storage_ratio(F.col("total_storage"), F.col("total_count")).alias("averageStorage"))
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
+
+_POST_PARTS = f"SELECT seq, batch, value, {duck.tokens('value')} AS p FROM post_lines"
+_POST_OK = (
+    f"(len(p) >= 3 AND {duck.strict_int_text('p[2]', 'INTEGER')} IS NOT NULL "
+    f"AND {duck.strict_int_text('p[3]', 'INTEGER')} IS NOT NULL)"
+)
+POST_LINES_DECODED_SQL = f"""
+SELECT seq, batch,
+       CASE WHEN {_POST_OK} THEN p[1] END AS postType,
+       CASE WHEN {_POST_OK} THEN CAST(p[2] AS INTEGER) END AS count,
+       CASE WHEN {_POST_OK} THEN CAST(p[3] AS INTEGER) END AS storageUsed,
+       coalesce({_POST_OK}, false) AS ok
+FROM ({_POST_PARTS})
+"""
+
+POST_AVERAGE_STORAGE_SQL = f"""
+WITH d AS (SELECT * FROM ({POST_LINES_DECODED_SQL}) WHERE ok),
+b AS (SELECT batch, postType, sum(CAST(count AS BIGINT)) AS c, sum(CAST(storageUsed AS BIGINT)) AS s
+      FROM d GROUP BY batch, postType),
+r AS (SELECT batch, postType,
+             sum(c) OVER (PARTITION BY postType ORDER BY batch ROWS UNBOUNDED PRECEDING) AS tc,
+             sum(s) OVER (PARTITION BY postType ORDER BY batch ROWS UNBOUNDED PRECEDING) AS ts
+      FROM b)
+SELECT batch, postType, CASE WHEN tc = 0 THEN NULL ELSE CAST(ts AS DOUBLE) / tc END AS averageStorage FROM r
+"""
+
+POST_TYPE_TOTALS_SQL = f"""
+SELECT postType, count(*) AS lines, sum(CAST(count AS BIGINT)) AS total_count,
+       sum(CAST(storageUsed AS BIGINT)) AS total_storage,
+       CASE WHEN sum(count) = 0 THEN NULL ELSE CAST(sum(CAST(storageUsed AS BIGINT)) AS DOUBLE) / sum(CAST(count AS BIGINT)) END
+         AS averageStorage
+FROM ({POST_LINES_DECODED_SQL}) WHERE ok GROUP BY postType
+"""

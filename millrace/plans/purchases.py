@@ -24,6 +24,7 @@ from millrace.operators.windows import (
     top_per_window,
     windowed,
 )
+from millrace.plans import duck
 from millrace.plans.colors import batch_stats_frame
 from millrace.sources.kafka import payload_text
 from millrace.sources.tables import read_table
@@ -349,3 +350,113 @@ def purchases_daily_totals_resumable(spark: SparkSession, sf_dir: str) -> DataFr
     out = sink.read(spark, "start timestamp, end timestamp, totalQuantity bigint")
     last = out.agg(F.max("batch_id").alias("last"))
     return out.join(F.broadcast(last), out["batch_id"] == last["last"]).select("start", "end", "totalQuantity")
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
+
+_TEXT = "decode(value)"
+PURCHASES_DECODED_SQL = f"""
+SELECT partition, "offset", "timestamp", value, t, {duck.is_object('t')} AS is_object,
+       {duck.j_string('t', 'id')} AS id, {duck.j_instant('t', 'time')} AS time,
+       {duck.j_string('t', 'item')} AS item, {duck.j_int('t', 'quantity')} AS quantity,
+       {duck.utc_date('"timestamp"')} AS arrival_date
+FROM (SELECT *, {_TEXT} AS t FROM purchase_records)
+"""
+_CHECKED = f"""
+SELECT *, CASE WHEN NOT is_object THEN 'malformed' WHEN id IS NULL THEN 'missing_id'
+               WHEN time IS NULL THEN 'bad_time' WHEN item IS NULL THEN 'missing_item'
+               WHEN quantity IS NULL THEN 'bad_quantity' END AS reason
+FROM ({PURCHASES_DECODED_SQL})
+"""
+
+PURCHASE_KAFKA_DECODE_SQL = f"SELECT topic, {_TEXT} AS actualValue FROM purchase_records"
+PURCHASE_JSON_DECODE_SQL = f'SELECT partition, "offset", id, time, item, quantity FROM ({PURCHASES_DECODED_SQL})'
+PURCHASE_QUARANTINE_SQL = f"""
+SELECT DISTINCT partition, "offset", "timestamp" AS arrival, t AS raw, reason FROM ({_CHECKED}) WHERE reason IS NOT NULL
+"""
+PURCHASE_PAYLOAD_QUALITY_SQL = f"""
+SELECT arrival_date, coalesce(reason, 'valid') AS outcome, count(*) AS records FROM ({_CHECKED}) GROUP BY ALL
+"""
+PURCHASE_INGEST_SQL = f"""
+SELECT DISTINCT partition, "offset", "timestamp" AS arrival, id, time, item, quantity, {duck.utc_date('time')} AS event_date
+FROM ({_CHECKED}) WHERE reason IS NULL
+"""
+PURCHASE_DEDUP_BY_ID_SQL = f"""
+SELECT id, time, item, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn
+  FROM ({PURCHASES_DECODED_SQL}) WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+_DAY_START = duck.bucket("time", 86400)
+PURCHASES_DAILY_TOTALS_SQL = f"""
+SELECT s AS start, s + INTERVAL 1 DAY AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM (SELECT {_DAY_START} AS s, quantity FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL) GROUP BY s
+"""
+PURCHASES_DAILY_TOTALS_RESUMABLE_SQL = PURCHASES_DAILY_TOTALS_SQL
+ITEM_DAILY_LEADERBOARD_SQL = f"""
+SELECT s AS start, s + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM (SELECT {_DAY_START} AS s, item, quantity FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL)
+GROUP BY s, item
+ORDER BY start, totalQuantity DESC NULLS LAST, item NULLS LAST
+"""
+_SLIDING = f"""
+SELECT {duck.bucket('time', 3600)} - to_hours(CAST(i AS BIGINT)) AS s, item, quantity
+FROM ({PURCHASES_DECODED_SQL}), range(24) r(i) WHERE time IS NOT NULL
+"""
+PURCHASES_SLIDING_TOTALS_SQL = f"""
+SELECT s AS start, s + INTERVAL 24 HOUR AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM ({_SLIDING}) GROUP BY s
+"""
+ITEM_SLIDING_LEADERBOARD_SQL = f"""
+SELECT s AS start, s + INTERVAL 24 HOUR AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM ({_SLIDING}) GROUP BY s, item
+ORDER BY start, totalQuantity DESC NULLS LAST, item NULLS LAST
+"""
+
+
+def _top_sql(totals: str) -> str:
+    return f"""
+SELECT start, "end", item, totalQuantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY start ORDER BY totalQuantity DESC, item) AS rn
+  FROM ({totals}) WHERE item IS NOT NULL AND totalQuantity IS NOT NULL) WHERE rn = 1
+"""
+
+
+TOP_ITEM_DAILY_SQL = _top_sql(ITEM_DAILY_LEADERBOARD_SQL)
+TOP_ITEM_SLIDING_SQL = _top_sql(ITEM_SLIDING_LEADERBOARD_SQL)
+
+# The watermark each arrival batch starts with: greatest valid time of earlier batches - 1h.
+_MARKED = f"""
+WITH d AS (SELECT * FROM ({PURCHASES_DECODED_SQL})),
+b AS (SELECT arrival_date, max(time) AS bmax FROM d GROUP BY arrival_date),
+w AS (SELECT arrival_date, max(bmax) OVER (ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                           - INTERVAL 1 HOUR AS wm_before FROM b),
+m AS (SELECT d.*, {_DAY_START} AS s, w.wm_before FROM d JOIN w USING (arrival_date) WHERE d.time IS NOT NULL)
+"""
+PURCHASES_DAILY_WATERMARKED_SQL = _MARKED + """
+SELECT s AS start, s + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM m
+WHERE (wm_before IS NULL OR s + INTERVAL 1 DAY > wm_before)
+  AND s + INTERVAL 1 DAY <= (SELECT max(time) - INTERVAL 1 HOUR FROM d)
+GROUP BY s, item
+"""
+LATE_PURCHASE_RECORDS_SQL = _MARKED + """
+SELECT partition, "offset", "timestamp" AS arrival, time, item, quantity FROM m WHERE s + INTERVAL 1 DAY <= wm_before
+"""
+PURCHASE_EVENT_TIME_STATS_SQL = f"""
+SELECT arrival_date AS batch_day, count(time) AS rows, min(time) AS min_time,
+       avg(epoch_us(time)) / 1e6 AS avg_epoch_seconds, max(time) AS max_time,
+       max(max(time)) OVER (ORDER BY arrival_date ROWS UNBOUNDED PRECEDING) - INTERVAL 1 HOUR AS watermark_after
+FROM ({PURCHASES_DECODED_SQL}) GROUP BY arrival_date
+"""
+ITEM_RUNNING_TOTALS_SQL = f"""
+WITH b AS (SELECT arrival_date, item, sum(quantity) AS q, count(*) AS n FROM ({PURCHASES_DECODED_SQL}) GROUP BY ALL)
+SELECT arrival_date AS batch_day, item,
+       CAST(sum(q) OVER (PARTITION BY item ORDER BY arrival_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS totalQuantity,
+       CAST(sum(n) OVER (PARTITION BY item ORDER BY arrival_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS records
+FROM b
+"""
+ITEM_DAILY_TOTALS_UPSERT_SQL = f"""
+SELECT {duck.utc_date('time')} AS event_date, item, CAST(sum(quantity) AS BIGINT) AS totalQuantity, count(*) AS records
+FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL GROUP BY ALL
+"""

@@ -49,3 +49,30 @@ def price_summary(quotes: DataFrame) -> DataFrame:
 
 def company_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return price_summary(quotes_csv_decode(spark, sf_dir))
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
+
+
+def _field(i: int) -> str:
+    raw = f"string_split(value, ',')[{i}]"
+    return f"CASE WHEN {raw} LIKE '\"%\"' AND length({raw}) >= 2 THEN {raw}[2:-2] ELSE {raw} END"
+
+
+QUOTES_CSV_DECODE_SQL = f"""
+SELECT file, {_field(1)} AS company,
+       CAST(TRY_STRPTIME({_field(2)}, '%b %-d %Y') AS DATE) AS date,
+       TRY_CAST({_field(3)} AS DOUBLE) AS value
+FROM quote_lines WHERE value <> ''
+"""
+COMPANY_PRICE_SUMMARY_SQL = f"""
+WITH q AS (SELECT DISTINCT company, date, value FROM ({QUOTES_CSV_DECODE_SQL})
+           WHERE company IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL),
+s AS (SELECT company, count(DISTINCT date) AS months, min(date) AS first_date, max(date) AS last_date,
+             min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value FROM q GROUP BY company)
+SELECT s.company, months, first_date, last_date,
+       (SELECT min(value) FROM q WHERE q.company = s.company AND q.date = s.first_date) AS first_value,
+       (SELECT min(value) FROM q WHERE q.company = s.company AND q.date = s.last_date) AS last_value,
+       min_value, max_value, avg_value
+FROM s
+"""

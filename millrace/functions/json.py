@@ -2,24 +2,31 @@
 
 Spark's ``from_json`` is forgiving in ways a declared record type must not be: it renders any
 JSON token (a number, an object) as text for a string field, and it reads an integer as
-seconds since the epoch or a bare date for a timestamp field. ``decode_json`` keeps
-``from_json``'s native typed parsing for numeric, boolean and array fields (a quoted number,
-a fraction in an integer field or an overflow gives NULL there) and reads string and
-timestamp fields as VARIANT, so that only a real JSON string is accepted, and timestamps
-are validated by ``iso_instant``. Field names match case-sensitively; a line that is not a
-JSON object gives NULL in every field; unknown fields are ignored.
+seconds since the epoch or a bare date for a timestamp field. Here every declared field is
+first parsed as VARIANT, which keeps the JSON token's own type, and then converted only when
+that type fits: a string field takes JSON strings only, integer fields JSON integers that fit,
+double fields any JSON number, timestamp fields ISO-8601 text (``iso_instant``). A missing,
+null or mistyped field is NULL; field names match case-sensitively; unknown fields are
+ignored. Because no field can fail to parse, the parser's corrupt-record column is set only
+when the line is not one JSON object, which gives a malformed flag without a second parse.
+
+Decoding is two projections: ``parse_fields`` (one parse per line) and ``typed_fields``
+(reads the parsed struct). Keep them in separate ``select`` calls, as ``decode_json_frame``
+does, so that Spark parses each line once instead of once per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.numbers import DECIMAL_TEXT, truncate_decimal_text
 from millrace.functions.time import iso_instant
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
+CORRUPT = "_corrupt_record"
+_INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER = _INTEGER + ("DOUBLE", "FLOAT")
 
 
 def _as_schema(schema: T.StructType | str) -> T.StructType:
@@ -28,80 +35,88 @@ def _as_schema(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
-def _is_text_field(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.StringType, T.TimestampType))
-
-
-def _variant_type(v: Column) -> Column:
+def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _variant_is_number(v: Column) -> Column:
-    kind = _variant_type(v)
-    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_NUMBER) | kind.startswith("DECIMAL")
 
 
 def _variant_string(v: Column) -> Column:
     """The field's text when the JSON token is a string, else NULL."""
-    return F.when(_variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def decode_json(value: Column | str, schema: T.StructType | str) -> Column:
-    """Decode JSON text into a struct of ``schema``'s fields with strict types.
-
-    A field that is missing, null or of another JSON type is NULL; integers in a double field
-    are read as numbers; timestamp fields accept ISO-8601 date-times only (see
-    ``iso_instant``).
-    """
-    target = _as_schema(schema)
-    col = F.col(value) if isinstance(value, str) else value
-    parse_fields = [
-        T.StructField(f.name, T.VariantType() if _is_text_field(f.dataType) else f.dataType)
-        for f in target.fields
-    ]
-    parsed = F.from_json(col, T.StructType(parse_fields))
-    out = []
-    for f in target.fields:
-        raw = parsed.getField(f.name)
-        if isinstance(f.dataType, T.StringType):
-            out.append(_variant_string(raw).alias(f.name))
-        elif isinstance(f.dataType, T.TimestampType):
-            out.append(iso_instant(_variant_string(raw)).alias(f.name))
-        else:
-            out.append(raw.alias(f.name))
-    return F.struct(*out)
-
+    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the text parses as one JSON object, false otherwise (never NULL)."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
-
-
-def conform_json(value: Column | str, schema: T.StructType | str) -> Column:
-    """Decode JSON with whatever types it holds, then convert each field to ``schema``.
 
-    A JSON number, or a string spelling a decimal number, converts to a numeric field
-    (truncated toward zero for integer fields); a string field keeps only JSON strings;
-    anything else, a missing field or a malformed line gives NULL.
-    """
+def parse_fields(value: Column | str, schema: T.StructType | str) -> Column:
+    """Parse JSON text once into a struct holding each declared field as VARIANT, plus the
+    corrupt-record text when the line is not one JSON object."""
     target = _as_schema(schema)
     col = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(
-        col, T.StructType([T.StructField(f.name, T.VariantType()) for f in target.fields])
-    )
+    fields = [T.StructField(f.name, T.VariantType()) for f in target.fields]
+    fields.append(T.StructField(CORRUPT, T.StringType()))
+    return F.from_json(col, T.StructType(fields), {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def _typed(raw: Column, dtype: T.DataType) -> Column:
+    kind = _kind(raw)
+    if isinstance(dtype, T.StringType):
+        return _variant_string(raw)
+    if isinstance(dtype, T.TimestampType):
+        return iso_instant(_variant_string(raw))
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return F.when(kind.isin(*_INTEGER), F.try_variant_get(raw, "$", dtype.simpleString()))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(_is_number(kind), F.try_variant_get(raw, "$", dtype.simpleString()))
+    if isinstance(dtype, T.BooleanType):
+        return F.when(kind == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
+    if isinstance(dtype, T.ArrayType):
+        return F.when(kind.startswith("ARRAY"), F.try_variant_get(raw, "$", dtype.simpleString()))
+    return F.try_variant_get(raw, "$", dtype.simpleString())
+
+
+def typed_fields(parsed: Column, schema: T.StructType | str) -> list[Column]:
+    """The declared fields, typed strictly, from a ``parse_fields`` struct."""
+    return [_typed(parsed.getField(f.name), f.dataType).alias(f.name) for f in _as_schema(schema).fields]
+
+
+def is_malformed(parsed: Column) -> Column:
+    """True when the parsed text was not one JSON object."""
+    return parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+
+
+def decode_json_frame(df: DataFrame, value: Column | str, schema: T.StructType | str, keep: list[str],
+                      malformed: str | None = None) -> DataFrame:
+    """``keep`` columns plus the declared fields decoded strictly from ``value``; with
+    ``malformed`` also a boolean column of that name."""
+    parsed = df.select(*keep, parse_fields(value, schema).alias("_json"))
+    extra = [is_malformed(F.col("_json")).alias(malformed)] if malformed else []
+    return parsed.select(*keep, *typed_fields(F.col("_json"), schema), *extra)
+
+
+def conformed_fields(parsed: Column, schema: T.StructType | str) -> list[Column]:
+    """Each field converted to its declared type from whatever JSON type it holds: a JSON
+    number, or a string spelling a decimal number, converts to a numeric field (truncated
+    toward zero for integer fields); a string field keeps only JSON strings; anything else,
+    a missing field or a malformed line gives NULL."""
     out = []
-    for f in target.fields:
+    for f in _as_schema(schema).fields:
         raw = parsed.getField(f.name)
         dtype = f.dataType
         if isinstance(dtype, T.StringType):
             out.append(_variant_string(raw).alias(f.name))
             continue
         text = F.trim(_variant_string(raw))
-        from_number = F.when(_variant_is_number(raw), F.try_variant_get(raw, "$", dtype.simpleString()))
+        from_number = F.when(_is_number(_kind(raw)), F.try_variant_get(raw, "$", dtype.simpleString()))
         if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
             from_text = truncate_decimal_text(text, dtype)
         else:
             from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
         out.append(F.coalesce(from_number, from_text).cast(dtype).alias(f.name))
-    return F.struct(*out)
+    return out
+
+
+def is_json_object(value: Column | str) -> Column:
+    """True when the text parses as one JSON object, false otherwise (never NULL)."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.json import conform_json, decode_json, is_json_object
+from millrace.functions.json import conformed_fields, decode_json_frame, parse_fields
 from millrace.functions.numbers import strict_integer
 from millrace.functions.text import token, tokens
 
@@ -34,11 +34,9 @@ def _meta(df: DataFrame, wanted: tuple[str, ...] = LINE_META) -> list[str]:
 
 
 def decode_json_lines(lines: DataFrame, schema: str | T.StructType, keep: tuple[str, ...] = (), value: str = "value") -> DataFrame:
-    """Every field of each JSON line as a column, with strict types (``decode_json``)."""
+    """Every field of each JSON line as a column, with strict types (``decode_json_frame``)."""
     keep_cols = [c for c in keep if c in lines.columns]
-    return lines.select(*keep_cols, decode_json(F.col(value).cast("string"), schema).alias("_r")).select(
-        *keep_cols, "_r.*"
-    )
+    return decode_json_frame(lines, F.col(value).cast("string"), schema, keep_cols)
 
 
 def decode_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +48,8 @@ def conform_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Car lines read with whatever JSON types they hold, converted field by field to the car
     record: numbers and numeric text convert (integers truncated), strings stay."""
     keep_cols = [c for c in keep if c in lines.columns]
-    return lines.select(*keep_cols, conform_json(F.col("value"), CAR_SCHEMA).alias("_r")).select(*keep_cols, "_r.*")
+    parsed = lines.select(*keep_cols, parse_fields(F.col("value"), CAR_SCHEMA).alias("_json"))
+    return parsed.select(*keep_cols, *conformed_fields(F.col("_json"), CAR_SCHEMA))
 
 
 def decode_purchases(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -65,20 +64,17 @@ PURCHASE_REASONS = ("malformed", "missing_id", "bad_time", "missing_item", "bad_
 def purchase_outcome(records: DataFrame) -> DataFrame:
     """Decoded purchases plus ``reason``: NULL when the record is valid, else the first of
     ``PURCHASE_REASONS`` that applies. Zero and negative quantities are valid."""
-    text = F.col("value").cast("string")
-    decoded = records.select(
-        *records.columns,
-        decode_json(text, PURCHASE_SCHEMA).alias("_r"),
-        is_json_object(text).alias("_object"),
-    )
+    decoded = decode_json_frame(records, F.col("value").cast("string"), PURCHASE_SCHEMA, list(records.columns),
+                                malformed="_malformed")
     reason = (
-        F.when(~F.col("_object"), F.lit("malformed"))
-        .when(F.col("_r.id").isNull(), F.lit("missing_id"))
-        .when(F.col("_r.time").isNull(), F.lit("bad_time"))
-        .when(F.col("_r.item").isNull(), F.lit("missing_item"))
-        .when(F.col("_r.quantity").isNull(), F.lit("bad_quantity"))
+        F.when(F.col("_malformed"), F.lit("malformed"))
+        .when(F.col("id").isNull(), F.lit("missing_id"))
+        .when(F.col("time").isNull(), F.lit("bad_time"))
+        .when(F.col("item").isNull(), F.lit("missing_item"))
+        .when(F.col("quantity").isNull(), F.lit("bad_quantity"))
     )
-    return decoded.select(*records.columns, "_r.*", reason.alias("reason"))
+    fields = [f.name for f in T.StructType.fromDDL(PURCHASE_SCHEMA).fields]
+    return decoded.select(*records.columns, *fields, reason.alias("reason"))
 
 
 def decode_color_lines(lines: DataFrame) -> DataFrame:

@@ -125,3 +125,31 @@ class UpsertTable(BatchFolders):
         values = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         latest = F.max_by(F.struct(*values), F.col("batch_id"))
         return versions.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+
+
+def start(
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    mode: str = "append",
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Start a stream into any sink format ("parquet", "console", "kafka", "memory", ...)
+    with an output mode ("append", "complete", "update"), an optional trigger
+    (``{"processingTime": "2 seconds"}``, ``{"availableNow": True}``,
+    ``{"continuous": "2 seconds"}``) and the query's own checkpoint."""
+    writer = df.writeStream.format(sink).outputMode(mode).option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def console_sink(df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch (for watching a job by hand)."""
+    return start(df, "console", checkpoint, mode, trigger, {"truncate": "false"})

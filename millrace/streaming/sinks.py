@@ -9,6 +9,7 @@ the folder back gives every batch's rows with the batch id as a column.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: the cluster's core
+    count). A streaming query fixes its state partitioning at its first start and keeps it
+    in the checkpoint, so this is sized for the state, not inherited from batch settings."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_every: int | None = None,
                  after_batch: Callable[[StreamingQuery, object], None] | None = None) -> None:
     """Run a query over a ``Replay``: publish one recorded batch, let the query process it
@@ -72,18 +87,19 @@ def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_e
     """
     keys = replay.batches()
     stream = replay.stream()
-    query = start(stream)
-    try:
-        for i, key in enumerate(keys, start=1):
-            replay.feed(key)
-            query.processAllAvailable()
-            if after_batch is not None:
-                after_batch(query, key)
-            if restart_every and i % restart_every == 0 and i < len(keys):
-                query.stop()
-                query = start(stream)
-    finally:
-        query.stop()
+    with state_partitions(replay.spark):
+        query = start(stream)
+        try:
+            for i, key in enumerate(keys, start=1):
+                replay.feed(key)
+                query.processAllAvailable()
+                if after_batch is not None:
+                    after_batch(query, key)
+                if restart_every and i % restart_every == 0 and i < len(keys):
+                    query.stop()
+                    query = start(stream)
+        finally:
+            query.stop()
     if after_batch is not None:
         after_batch(query, None)
 
@@ -98,15 +114,16 @@ def drive_replays(replays: list, start: Callable[[list[DataFrame]], StreamingQue
     per_feed = [set(r.batches()) for r in replays]
     keys = sorted(set().union(*per_feed))
     streams = [r.stream() for r in replays]
-    query = start(streams)
-    try:
-        for key in keys:
-            for replay, have in zip(replays, per_feed):
-                if key in have:
-                    replay.feed(key)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with state_partitions(replays[0].spark):
+        query = start(streams)
+        try:
+            for key in keys:
+                for replay, have in zip(replays, per_feed):
+                    if key in have:
+                        replay.feed(key)
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 class UpsertTable(BatchFolders):

@@ -25,7 +25,6 @@ from millrace.operators.windows import (
     windowed,
 )
 from millrace.plans import duck
-from millrace.plans.colors import batch_stats_frame
 from millrace.sources.kafka import payload_text
 from millrace.sources.tables import read_table
 from millrace.streaming.progress import ObservedBatches
@@ -287,7 +286,7 @@ def purchase_event_time_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     and the watermark left behind."""
     stats = ObservedBatches(STATS)
     _replay_watermarked(spark, sf_dir, "purchase_event_time_stats", stats)
-    return batch_stats_frame(spark, stats, "batch_day", "date", LATE_DELAY, "time")
+    return stats.table(spark, "batch_day", "date", LATE_DELAY, "time")
 
 
 def running_item_totals(records: DataFrame) -> DataFrame:
@@ -352,6 +351,50 @@ def purchases_daily_totals_resumable(spark: SparkSession, sf_dir: str) -> DataFr
     return out.join(F.broadcast(last), out["batch_id"] == last["last"]).select("start", "end", "totalQuantity")
 
 
+# ---- feed monitoring ---------------------------------------------------------------------
+
+LAG_ACCURACY = 10_000
+
+
+def purchase_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival date: how far arrival trails event time, to choose a watermark delay.
+
+    Over records with a valid event time: records, approximate median and 90th percentile of
+    the lag in seconds (mergeable quantile sketches, fixed size per day), the greatest lag,
+    records more than the one-hour watermark delay late, and records stamped after their
+    own arrival.
+    """
+    decoded = decode_purchases(_records(spark, sf_dir), keep=("timestamp",)).where(F.col("time").isNotNull())
+    lag = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9], LAG_ACCURACY)
+    return decoded.groupBy(utc_date(F.col("timestamp")).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("records"),
+        q.alias("_q"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.count_if(lag > F.lit(3600.0)).alias("later_than_delay"),
+        F.count_if(lag < F.lit(0.0)).alias("ahead_of_arrival"),
+    ).select(
+        "arrival_date", "records", F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p90_lag_seconds"),
+        "max_lag_seconds", "later_than_delay", "ahead_of_arrival",
+    )
+
+
+def purchase_resend_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival date: records received, distinct (partition, offset) records, copies of a
+    record landed twice, records with an id, distinct ids, and re-sent purchases (records
+    with an id beyond the first per id and day)."""
+    decoded = _purchases(spark, sf_dir, keep=("partition", "offset", "timestamp"))
+    return decoded.groupBy(utc_date(F.col("timestamp")).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("partition", "offset").alias("distinct_records"),
+        F.count("id").alias("with_id"),
+        F.count_distinct("id").alias("distinct_ids"),
+    ).select(
+        "arrival_date", "records", "distinct_records", (F.col("records") - F.col("distinct_records")).alias("copies"),
+        "with_id", "distinct_ids", (F.col("with_id") - F.col("distinct_ids")).alias("resent"),
+    )
+
+
 # ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
 
 _TEXT = "decode(value)"
@@ -460,3 +503,10 @@ ITEM_DAILY_TOTALS_UPSERT_SQL = f"""
 SELECT {duck.utc_date('time')} AS event_date, item, CAST(sum(quantity) AS BIGINT) AS totalQuantity, count(*) AS records
 FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL GROUP BY ALL
 """
+
+PURCHASE_RESEND_RATE_SQL = f"""
+SELECT arrival_date, count(*) AS records, count(DISTINCT (partition, "offset")) AS distinct_records,
+       count(*) - count(DISTINCT (partition, "offset")) AS copies, count(id) AS with_id, count(DISTINCT id) AS distinct_ids,
+       count(id) - count(DISTINCT id) AS resent
+FROM ({PURCHASES_DECODED_SQL}) GROUP BY arrival_date
+"""

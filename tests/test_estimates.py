@@ -66,3 +66,22 @@ def test_clusters_cover_complete_cars(spark, sf001):
     complete = cars._complete_specs(cars.decode_cars(read_table(spark, sf001, "car_lines")), ["Miles_per_Gallon"]).count()
     assert len(clusters) == 4
     assert sum(r["cars"] for r in clusters) == complete
+
+
+def test_arrival_lag_quantiles_rank_within_one_percent(spark, sf001):
+    est = {r["arrival_date"]: r for r in purchases.purchase_arrival_lag(spark, sf001).collect()}
+    decoded = decode_purchases(read_table(spark, sf001, "purchase_records"), keep=("timestamp",)).where("time IS NOT NULL")
+    lag = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(1_000_000.0)
+    exact = {r["d"]: sorted(r["lags"]) for r in decoded.groupBy(F.to_date("timestamp").alias("d"))
+             .agg(F.collect_list(lag).alias("lags")).collect()}
+    assert est.keys() == exact.keys()
+    for day, lags in exact.items():
+        n = len(lags)
+        row = est[day]
+        assert row["records"] == n and row["max_lag_seconds"] == lags[-1]
+        assert row["later_than_delay"] == sum(x > 3600 for x in lags)
+        assert row["ahead_of_arrival"] == sum(x < 0 for x in lags)
+        tol = max(1, math.floor(0.01 * n))
+        for p, col in ((0.5, "p50_lag_seconds"), (0.9, "p90_lag_seconds")):
+            rank = math.ceil(p * n)
+            assert row[col] in lags[max(0, rank - 1 - tol): rank + tol], (day, col)

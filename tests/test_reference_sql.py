@@ -59,6 +59,7 @@ BATCH_JOBS = {
     "first_record_per_id": (purchases.first_record_per_id, purchases.PURCHASE_DEDUP_BY_ID_SQL),
     "quotes_csv_decode": (quotes.quotes_csv_decode, quotes.QUOTES_CSV_DECODE_SQL),
     "company_price_summary": (quotes.company_price_summary, quotes.COMPANY_PRICE_SUMMARY_SQL),
+    "purchase_resend_rate": (purchases.purchase_resend_rate, purchases.PURCHASE_RESEND_RATE_SQL),
 }
 
 ORDERED_JOBS = {

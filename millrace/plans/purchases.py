@@ -324,7 +324,7 @@ def item_daily_totals_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-day, per-item table after merging every micro-batch's changed totals into
     it, restarted from the checkpoint midway."""
     run = run_dir(spark, "item_daily_totals_upsert")
-    table = UpsertTable(f"{run}/table", ("event_date", "item"))
+    table = UpsertTable(f"{run}/table", ("event_date", "item"), compact_every=10)
     drive_replay(
         _replay(spark, sf_dir, run),
         lambda s: foreach_batch_sink(day_item_totals(s), table.write, f"{run}/checkpoint", "update").start(),

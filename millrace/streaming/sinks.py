@@ -130,19 +130,55 @@ class UpsertTable(BatchFolders):
     """A keyed table kept current by upserting micro-batches.
 
     Each batch's new versions of its keys are written idempotently under the batch id; the
-    table's current state is, per key, the version from the greatest batch id.
+    table's current state is, per key, the version from the greatest batch id. Every
+    ``compact_every`` batches the current state is also written as a snapshot, so reading
+    the table merges one snapshot with the versions written after it, not the whole history.
+    A snapshot is used only once its write has committed.
     """
 
-    def __init__(self, path: str, keys: tuple[str, ...]):
+    def __init__(self, path: str, keys: tuple[str, ...], compact_every: int | None = None):
         super().__init__(path)
         self.keys = keys
+        self.compact_every = compact_every
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(batch, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def _state(self, spark: SparkSession, upto: int | None, schema: str | None) -> DataFrame:
+        snapshots = [s for s in self._snapshots(spark) if upto is None or s <= upto]
         versions = self.read(spark, schema)
+        if upto is not None:
+            versions = versions.where(F.col("batch_id") <= upto)
+        if snapshots:
+            last = snapshots[-1]
+            base = spark.read.parquet(f"{self.path}/snapshot={last}").withColumn("batch_id", F.lit(last).cast("bigint"))
+            versions = base.unionByName(versions.where(F.col("batch_id") > last))
         values = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         latest = F.max_by(F.struct(*values), F.col("batch_id"))
         return versions.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the state as of batch ``upto`` as a snapshot (idempotent per batch id)."""
+        self._state(spark, upto, None).write.mode("overwrite").parquet(f"{self.path}/snapshot={upto}")
+
+    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return self._state(spark, None, schema)
+
 
 def start(
     df: DataFrame,

@@ -99,7 +99,7 @@ def test_latest_band_wins(spark):
     run = run_dir(spark, "test_snapshot")
     from millrace.streaming.sinks import UpsertTable
 
-    table = UpsertTable(f"{run}/table", ("id",))
+    table = UpsertTable(f"{run}/table", ("id",), compact_every=1)
     drive_replay(Replay.by_column(spark, feed, run, "batch"),
                  lambda s: bands.start_band_snapshot(s, schema, table, f"{run}/checkpoint"), restart_every=1)
     got = {r["id"]: (r["hometown"], r["year"]) for r in table.current(spark, bands.SNAPSHOT_SCHEMA).collect()}

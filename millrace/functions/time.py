@@ -31,3 +31,11 @@ _DAY_MICROS = 86_400_000_000
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def plus_seconds(ts: Column, seconds: int | Column) -> Column:
+    """``ts`` shifted by a number of seconds as exact elapsed time. Adding an interval to a
+    timestamp follows the session time zone's calendar (a "day" across a daylight-saving
+    change is 23 or 25 hours); this does not."""
+    shift = seconds * F.lit(1_000_000) if isinstance(seconds, Column) else F.lit(int(seconds) * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(ts) + shift)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.time import plus_seconds
+
 _UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600, "day": 86400, "days": 86400}
 
 
@@ -77,7 +79,7 @@ def sliding_totals(
     return (
         spread.groupBy("_first", *by)
         .agg(F.sum("_part").alias(out))
-        .select(start.alias("start"), (start + F.make_dt_interval(secs=F.lit(size_s))).alias("end"), *by, out)
+        .select(start.alias("start"), plus_seconds(start, size_s).alias("end"), *by, out)
     )
 
 
@@ -114,8 +116,8 @@ def watermarks_by_batch(df: DataFrame, batch: str, time_col: str, delay: str) ->
     return per_batch.select(
         batch,
         "_bmax",
-        (F.max("_bmax").over(before) - F.make_dt_interval(secs=F.lit(delay_s))).alias("watermark_before"),
-        (F.max("_bmax").over(order) - F.make_dt_interval(secs=F.lit(delay_s))).alias("watermark_after"),
+        plus_seconds(F.max("_bmax").over(before), -delay_s).alias("watermark_before"),
+        plus_seconds(F.max("_bmax").over(order), -delay_s).alias("watermark_after"),
     )
 
 

@@ -432,12 +432,12 @@ SELECT id, time, item, quantity FROM (
 
 _DAY_START = duck.bucket("time", 86400)
 PURCHASES_DAILY_TOTALS_SQL = f"""
-SELECT s AS start, s + INTERVAL 1 DAY AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
+SELECT s AS start, s + INTERVAL 24 HOUR AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
 FROM (SELECT {_DAY_START} AS s, quantity FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL) GROUP BY s
 """
 PURCHASES_DAILY_TOTALS_RESUMABLE_SQL = PURCHASES_DAILY_TOTALS_SQL
 ITEM_DAILY_LEADERBOARD_SQL = f"""
-SELECT s AS start, s + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+SELECT s AS start, s + INTERVAL 24 HOUR AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
 FROM (SELECT {_DAY_START} AS s, item, quantity FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL)
 GROUP BY s, item
 ORDER BY start, totalQuantity DESC NULLS LAST, item NULLS LAST
@@ -477,14 +477,14 @@ w AS (SELECT arrival_date, max(bmax) OVER (ORDER BY arrival_date ROWS BETWEEN UN
 m AS (SELECT d.*, {_DAY_START} AS s, w.wm_before FROM d JOIN w USING (arrival_date) WHERE d.time IS NOT NULL)
 """
 PURCHASES_DAILY_WATERMARKED_SQL = _MARKED + """
-SELECT s AS start, s + INTERVAL 1 DAY AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+SELECT s AS start, s + INTERVAL 24 HOUR AS "end", item, CAST(sum(quantity) AS BIGINT) AS totalQuantity
 FROM m
-WHERE (wm_before IS NULL OR s + INTERVAL 1 DAY > wm_before)
-  AND s + INTERVAL 1 DAY <= (SELECT max(time) - INTERVAL 1 HOUR FROM d)
+WHERE (wm_before IS NULL OR s + INTERVAL 24 HOUR > wm_before)
+  AND s + INTERVAL 24 HOUR <= (SELECT max(time) - INTERVAL 1 HOUR FROM d)
 GROUP BY s, item
 """
 LATE_PURCHASE_RECORDS_SQL = _MARKED + """
-SELECT partition, "offset", "timestamp" AS arrival, time, item, quantity FROM m WHERE s + INTERVAL 1 DAY <= wm_before
+SELECT partition, "offset", "timestamp" AS arrival, time, item, quantity FROM m WHERE s + INTERVAL 24 HOUR <= wm_before
 """
 PURCHASE_EVENT_TIME_STATS_SQL = f"""
 SELECT arrival_date AS batch_day, count(time) AS rows, min(time) AS min_time,

@@ -10,9 +10,9 @@ null or mistyped field is NULL; field names match case-sensitively; unknown fiel
 ignored. Because no field can fail to parse, the parser's corrupt-record column is set only
 when the line is not one JSON object, which gives a malformed flag without a second parse.
 
-Decoding is two projections: ``parse_fields`` (one parse per line) and ``typed_fields``
-(reads the parsed struct). Keep them in separate ``select`` calls, as ``decode_json_frame``
-does, so that Spark parses each line once instead of once per field.
+Decoding is two steps: ``parse_fields`` (one parse per line) and ``typed_fields`` (reads the
+parsed struct), emitted through ``typed_rows``. ``decode_json_frame`` keeps them apart so that
+Spark parses each line once, not once per field or once more for a filter.
 """
 
 from __future__ import annotations
@@ -48,12 +48,15 @@ def _variant_string(v: Column) -> Column:
     return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def parse_fields(value: Column | str, schema: T.StructType | str) -> Column:
-    """Parse JSON text once into a struct holding each declared field as VARIANT, plus the
-    corrupt-record text when the line is not one JSON object."""
+def parse_fields(value: Column | str, schema: T.StructType | str, flag_malformed: bool = False) -> Column:
+    """Parse JSON text once into a struct holding each declared field as VARIANT; with
+    ``flag_malformed`` also the corrupt-record text when the line is not one JSON object.
+    Without it the parse can be pruned to the fields a query reads."""
     target = _as_schema(schema)
     col = F.col(value) if isinstance(value, str) else value
     fields = [T.StructField(f.name, T.VariantType()) for f in target.fields]
+    if not flag_malformed:
+        return F.from_json(col, T.StructType(fields))
     fields.append(T.StructField(CORRUPT, T.StringType()))
     return F.from_json(col, T.StructType(fields), {"columnNameOfCorruptRecord": CORRUPT})
 
@@ -89,9 +92,16 @@ def decode_json_frame(df: DataFrame, value: Column | str, schema: T.StructType |
                       malformed: str | None = None) -> DataFrame:
     """``keep`` columns plus the declared fields decoded strictly from ``value``; with
     ``malformed`` also a boolean column of that name."""
-    parsed = df.select(*keep, parse_fields(value, schema).alias("_json"))
+    parsed = df.select(*keep, parse_fields(value, schema, flag_malformed=malformed is not None).alias("_json"))
     extra = [is_malformed(F.col("_json")).alias(malformed)] if malformed else []
-    return parsed.select(*keep, *typed_fields(F.col("_json"), schema), *extra)
+    return parsed.select(*keep, typed_rows(typed_fields(F.col("_json"), schema) + extra))
+
+
+def typed_rows(fields: list[Column]) -> Column:
+    """The fields as columns of one generated row. A filter on a generated column is not
+    pushed below the generator, so a later ``where`` on a decoded field cannot pull the JSON
+    parse into the filter and run it a second time."""
+    return F.inline(F.array(F.struct(*fields)))
 
 
 def conformed_fields(parsed: Column, schema: T.StructType | str) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.json import conformed_fields, decode_json_frame, parse_fields
+from millrace.functions.json import conformed_fields, decode_json_frame, parse_fields, typed_rows
 from millrace.functions.numbers import strict_integer
 from millrace.functions.text import token, tokens
 
@@ -49,7 +49,7 @@ def conform_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     record: numbers and numeric text convert (integers truncated), strings stay."""
     keep_cols = [c for c in keep if c in lines.columns]
     parsed = lines.select(*keep_cols, parse_fields(F.col("value"), CAR_SCHEMA).alias("_json"))
-    return parsed.select(*keep_cols, *conformed_fields(F.col("_json"), CAR_SCHEMA))
+    return parsed.select(*keep_cols, typed_rows(conformed_fields(F.col("_json"), CAR_SCHEMA)))
 
 
 def decode_purchases(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

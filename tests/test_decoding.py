@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import lenient_int
 from millrace.operators.records import (
+    infer_json_schema,
     conform_cars,
     decode_cars,
     decode_color_lines,
@@ -125,3 +126,17 @@ def test_quotes_csv(spark):
     )
     rows = [tuple(r) for r in decode_quotes(lines).select("company", "date", "value").collect()]
     assert rows == [("ABC", dt.date(2000, 1, 1), 25.94), ("ABC", dt.date(2000, 2, 1), None), ("abc", None, 1.5)]
+
+
+def test_inferred_schema_merges_all_lines(spark):
+    lines = _values(spark, [
+        '{"id":1,"name":"a","year":2001}',
+        '{"id":2,"name":null,"hometown":"X","score":1.5}',
+        '{"id":3,"tags":["x"],"meta":{"k":1}}',
+        '{"id":4,"name":"d"',
+        'not json',
+    ])
+    schema = infer_json_schema(lines)
+    assert schema.simpleString() == (
+        "struct<hometown:string,id:bigint,meta:struct<k:bigint>,name:string,score:double,tags:array<string>,year:bigint>"
+    )

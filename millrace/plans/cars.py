@@ -54,6 +54,7 @@ def powerful(cars: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def powerful_cars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Car records with horsepower above 140, all nine fields."""
     return powerful(_cars(spark, sf_dir))
 
 
@@ -95,10 +96,12 @@ def publish_cars(cars_stream: DataFrame, bootstrap_servers: str, topic: str, che
 
 
 def cars_to_kafka_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records the name-keyed Kafka job publishes, one per car line."""
     return kafka_names(_cars(spark, sf_dir))
 
 
 def cars_to_kafka_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records the JSON-valued Kafka job publishes, one per car line."""
     return kafka_json(_cars(spark, sf_dir))
 
 

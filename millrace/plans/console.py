@@ -33,6 +33,7 @@ def short(lines: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def short_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Console lines shorter than five characters."""
     return short(_lines(spark, sf_dir))
 
 
@@ -48,6 +49,7 @@ def numbers(lines: DataFrame) -> DataFrame:
 
 
 def lenient_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each console line with its forgiving integer reading."""
     return numbers(_lines(spark, sf_dir))
 
 
@@ -57,10 +59,12 @@ def number_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def number_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean of the numbers typed so far."""
     return running_with(numbers(_lines(spark, sf_dir)), "number", F.avg)
 
 
 def number_min(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Least number typed so far."""
     return running_with(numbers(_lines(spark, sf_dir)), "number", F.min)
 
 

@@ -89,6 +89,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def purchase_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Invalid purchase records with the first reason found."""
     return quarantine(_records(spark, sf_dir))
 
 
@@ -137,6 +138,7 @@ class IngestSink:
 
 
 def start_ingest(records: DataFrame, sink: IngestSink, checkpoint: str) -> StreamingQuery:
+    """Start landing a purchase record stream through ``sink``."""
     return foreach_batch_sink(ingest_stream(records), sink.write, checkpoint, mode="append").start()
 
 
@@ -181,6 +183,7 @@ def first_record_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_totals(purchases: DataFrame, by: list[str] | None = None, watermark: str | None = None) -> DataFrame:
+    """Quantity per UTC day of event time (and ``by`` keys); NULL times are left out."""
     return windowed(purchases.where(F.col("time").isNotNull()), "time", DAY, {"totalQuantity": F.sum("quantity")},
                     by=by or [], watermark=watermark)
 
@@ -196,19 +199,23 @@ def purchases_sliding_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def item_daily_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quantity per item and UTC day, by day and then best sellers first."""
     return leaderboard(daily_totals(_purchases(spark, sf_dir), by=["item"]))
 
 
 def item_sliding_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quantity per item and sliding 24 hours, by window and then best sellers first."""
     return leaderboard(sliding_totals(_purchases(spark, sf_dir), "time", "quantity", DAY, HOUR, by=["item"]))
 
 
 def top_item_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Best-selling item of each UTC day (ties to the first name in code-point order)."""
     purchases = _purchases(spark, sf_dir).where(F.col("item").isNotNull())
     return top_per_window(daily_totals(purchases, by=["item"]))
 
 
 def top_item_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Best-selling item of each sliding 24-hour window."""
     purchases = _purchases(spark, sf_dir).where(F.col("item").isNotNull())
     return top_per_window(sliding_totals(purchases, "time", "quantity", DAY, HOUR, by=["item"]))
 
@@ -314,6 +321,7 @@ def item_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def day_item_totals(records: DataFrame) -> DataFrame:
+    """Quantity and records per UTC event date and item."""
     decoded = decode_purchases(records, keep=()).where(F.col("time").isNotNull())
     return decoded.groupBy(utc_date(F.col("time")).alias("event_date"), "item").agg(
         F.sum("quantity").alias("totalQuantity"), F.count(F.lit(1)).alias("records")

@@ -48,6 +48,7 @@ def price_summary(quotes: DataFrame) -> DataFrame:
 
 
 def company_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per company, the span and range of its monthly prices."""
     return price_summary(quotes_csv_decode(spark, sf_dir))
 
 

@@ -3,17 +3,16 @@
 The feeds are recorded with the micro-batch each row belongs to (a ``batch`` column, or the
 arrival date of a Kafka record). Watermarks, late-row dropping and update-mode output depend
 on how rows are grouped into micro-batches, so a faithful run must hand the query exactly one
-recorded batch per trigger. ``Replay`` lands each batch in a folder of its own, written by a
-Spark job with the batch predicate pushed into the Parquet scan, and publishes it with one
-folder rename, so the file source sees a batch whole or not at all. The query itself is an
-ordinary file-source stream over the landing folder. All batches are landed by one
-partitioned write before the run; publishing a batch is then a metadata operation.
+recorded batch per trigger. ``Replay`` lands every batch in a staging folder of its own with
+one partitioned write, then publishes one batch at a time with a single folder rename, so the
+file source sees a batch whole or not at all. The query itself is an ordinary file-source
+stream over the landing folder; publishing a batch is a metadata operation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,30 +23,22 @@ from millrace.functions.time import utc_date
 class Replay:
     """Feed ``table`` into a watched folder one recorded batch at a time."""
 
-    def __init__(self, spark: SparkSession, table: DataFrame, root: str, batch_key: Column,
-                 predicate: Callable[[object], Column]):
+    def __init__(self, spark: SparkSession, table: DataFrame, root: str, batch_key: Column):
         self.spark = spark
         self.table = table
         self.root = root.rstrip("/")
         self.batch_key = batch_key
-        self.predicate = predicate
+        self._prepared = False
 
     @classmethod
     def by_column(cls, spark: SparkSession, table: DataFrame, root: str, column: str = "batch") -> "Replay":
         """Batches numbered by an integer column of the table."""
-        return cls(spark, table, root, F.col(column), lambda v: F.col(column) == F.lit(v))
+        return cls(spark, table, root, F.col(column))
 
     @classmethod
     def by_day(cls, spark: SparkSession, table: DataFrame, root: str, column: str = "timestamp") -> "Replay":
-        """One batch per UTC date of an arrival-time column; the predicate is a time range,
-        so it reaches the Parquet row-group statistics."""
-
-        def day_range(day: dt.date) -> Column:
-            start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-            end = start + dt.timedelta(days=1)
-            return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
-
-        return cls(spark, table, root, utc_date(F.col(column)), day_range)
+        """One batch per UTC date of an arrival-time column."""
+        return cls(spark, table, root, utc_date(F.col(column)))
 
     @property
     def landing(self) -> str:
@@ -69,7 +60,7 @@ class Replay:
 
     def prepare(self) -> None:
         """Land every batch in its own staging folder with one partitioned write."""
-        if getattr(self, "_prepared", False):
+        if self._prepared:
             return
         keyed = self.table.withColumn("_replay_key", self.batch_key).where(F.col("_replay_key").isNotNull())
         keyed.write.mode("overwrite").partitionBy("_replay_key").parquet(self.staging)

@@ -19,7 +19,7 @@ from millrace.operators.state import fold_totals_by_key
 from millrace.plans import duck
 from millrace.sources.tables import read_table
 from millrace.streaming.replay import Replay
-from millrace.streaming.sinks import BatchFolders, drive_replay, foreach_batch_sink
+from millrace.streaming.sinks import BatchFolders, RoutedSink, drive_replay, foreach_batch_sink
 from millrace.workspace import run_dir
 
 OUTPUT = "batch int, postType string, averageStorage double"
@@ -36,6 +36,14 @@ def post_lines_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def start_decode(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Land typed post lines in ``<root>/posts`` and lines that do not parse, with their raw
+    text, in ``<root>/quarantine`` (idempotent per micro-batch)."""
+    sink = RoutedSink(BatchFolders(f"{root}/posts"), BatchFolders(f"{root}/quarantine"), F.col("ok"),
+                      ["seq", "batch", "postType", "count", "storageUsed"], ["seq", "batch", F.col("value").alias("raw")])
+    return foreach_batch_sink(decode_post_lines(lines), sink.write, checkpoint, mode="append").start()
+
+
 def running_average_storage(lines: DataFrame) -> DataFrame:
     """Per post type, storage so far over posts so far; with ``batch`` = the latest batch
     that touched the type (the current one, in update mode)."""

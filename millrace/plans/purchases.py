@@ -31,6 +31,7 @@ from millrace.streaming.progress import ObservedBatches
 from millrace.streaming.replay import Replay
 from millrace.streaming.sinks import (
     BatchFolders,
+    RoutedSink,
     UpsertTable,
     drive_replay,
     foreach_batch_sink,
@@ -118,23 +119,19 @@ def ingest_stream(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     )
 
 
-class IngestSink:
+class IngestSink(RoutedSink):
     """Writes each micro-batch's valid rows partitioned by event date, and its invalid rows
     to the quarantine; both idempotently per batch id."""
 
     def __init__(self, root: str):
-        self.valid = BatchFolders(f"{root}/purchases", partition_by=("event_date",))
-        self.quarantine = BatchFolders(f"{root}/quarantine")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.valid.write(batch.where(F.col("reason").isNull()).select(*VALID_COLUMNS), batch_id)
-            self.quarantine.write(
-                batch.where(F.col("reason").isNotNull()).select("partition", "offset", "arrival", "raw", "reason"), batch_id
-            )
-        finally:
-            batch.unpersist()
+        super().__init__(
+            BatchFolders(f"{root}/purchases", partition_by=("event_date",)),
+            BatchFolders(f"{root}/quarantine"),
+            F.col("reason").isNull(),
+            VALID_COLUMNS,
+            ["partition", "offset", "arrival", "raw", "reason"],
+        )
+        self.valid, self.quarantine = self.good, self.bad
 
 
 def start_ingest(records: DataFrame, sink: IngestSink, checkpoint: str) -> StreamingQuery:

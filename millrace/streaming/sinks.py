@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -206,3 +206,25 @@ def start(
 def console_sink(df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     """Print each micro-batch (for watching a job by hand)."""
     return start(df, "console", checkpoint, mode, trigger, {"truncate": "false"})
+
+
+class RoutedSink:
+    """Splits each micro-batch in two: rows passing ``accept`` go to ``good``, the rest to the
+    quarantine ``bad``; both writes are idempotent per batch id. The batch is cached for the
+    two writes (spilling to disk if needed, recomputed from the source if an executor is lost)."""
+
+    def __init__(self, good: BatchFolders, bad: BatchFolders, accept: Column, good_columns: list[str],
+                 bad_columns: list[str]):
+        self.good = good
+        self.bad = bad
+        self.accept = accept
+        self.good_columns = good_columns
+        self.bad_columns = bad_columns
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self.good.write(batch.where(self.accept).select(*self.good_columns), batch_id)
+            self.bad.write(batch.where(~self.accept).select(*self.bad_columns), batch_id)
+        finally:
+            batch.unpersist()

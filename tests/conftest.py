@@ -20,6 +20,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Checkpoints go under the session's spark.checkpoint.dir; when that is unset in local
+    # mode the library makes a fresh folder of its own.
     scratch = tempfile.mkdtemp(prefix="millrace-tests-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -28,7 +30,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )

@@ -144,18 +144,23 @@ def quarantine_lines(decoded: DataFrame) -> DataFrame:
     return decoded.filter(~F.col("ok")).select(*_meta(decoded), F.col("value").alias("raw"))
 
 
-def infer_json_schema(lines: DataFrame, value: str = "value") -> T.StructType:
+def infer_json_schema(lines: DataFrame, value: str = "value", required: str | None = None) -> T.StructType:
     """Infer one record schema from all JSON lines, as Spark's JSON reader would: fields in
     alphabetical order, integers as bigint, fractions as double, malformed lines skipped.
+    Fields of ``required`` (DDL) that no line carries are added with their declared type, so
+    an empty or sparse feed still yields the fields downstream jobs read.
 
     The lines' schemas are merged by an aggregate on the executors; only the merged schema
     string reaches the driver.
     """
     merged = lines.select(F.schema_of_variant_agg(F.try_parse_json(F.col(value).cast("string"))).alias("s")).first()
     text = merged["s"] if merged else None
-    if not text or not text.startswith("OBJECT<"):
-        return T.StructType([])
-    return _variant_schema_to_struct(text)
+    inferred = _variant_schema_to_struct(text) if text and text.startswith("OBJECT<") else T.StructType([])
+    if required:
+        have = set(inferred.fieldNames())
+        extra = [f for f in T.StructType.fromDDL(required).fields if f.name not in have]
+        inferred = T.StructType(sorted(list(inferred.fields) + extra, key=lambda f: f.name))
+    return inferred
 
 
 def _variant_schema_to_struct(text: str) -> T.StructType:

@@ -134,6 +134,8 @@ def car_mpg_linear_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     small system on the driver; no regularisation or scaling.
     """
     rows = _complete_specs(_cars(spark, sf_dir), ["Miles_per_Gallon"])
+    if rows.isEmpty():
+        return spark.createDataFrame([], "term string, coefficient double, n bigint")
     data = VectorAssembler(inputCols=SPECS, outputCol="features").transform(
         rows.select(*[F.col(c).cast("double") for c in SPECS], "Miles_per_Gallon")
     )
@@ -147,6 +149,9 @@ def car_mpg_linear_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CLASSIFIER_FEATURES = SPECS + ["Miles_per_Gallon", "model_year"]
+CLASSIFIER_SCHEMA = (
+    "model string, train_rows bigint, test_rows bigint, accuracy double, baseline_accuracy double, commonest_origin string"
+)
 
 
 def _with_model_year(cars: DataFrame) -> DataFrame:
@@ -161,6 +166,8 @@ def car_origin_classifier(spark: SparkSession, sf_dir: str, seed: int = 7) -> Da
         *[F.col(c).cast("double").alias(c) for c in CLASSIFIER_FEATURES], "Origin"
     )
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+    if train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([], CLASSIFIER_SCHEMA)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="Origin", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features"),
@@ -173,8 +180,7 @@ def car_origin_classifier(spark: SparkSession, sf_dir: str, seed: int = 7) -> Da
     test_rows = test.count()
     baseline = test.where(F.col("Origin") == commonest["Origin"]).count() / test_rows if test_rows else None
     return spark.createDataFrame(
-        [("random_forest", train.count(), test_rows, float(accuracy), baseline, commonest["Origin"])],
-        "model string, train_rows bigint, test_rows bigint, accuracy double, baseline_accuracy double, commonest_origin string",
+        [("random_forest", train.count(), test_rows, float(accuracy), baseline, commonest["Origin"])], CLASSIFIER_SCHEMA
     )
 
 
@@ -183,6 +189,9 @@ def car_spec_clusters(spark: SparkSession, sf_dir: str, k: int = 4, seed: int =
     (Lloyd's iterations, k-means|| start), and describe each cluster."""
     cars = _complete_specs(_cars(spark, sf_dir), ["Miles_per_Gallon"])
     cols = SPECS + ["Miles_per_Gallon"]
+    if cars.select(F.count(F.lit(1))).first()[0] < k:
+        schema = "cluster int, cars bigint, " + ", ".join(f"avg_{c} double" for c in cols) + ", commonest_origin string"
+        return spark.createDataFrame([], schema)
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(
         cars.select(*[F.col(c).cast("double").alias(c) for c in cols], "Origin")
     )

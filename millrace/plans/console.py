@@ -21,6 +21,7 @@ from millrace.workspace import run_dir
 
 PROCESSING_WINDOW = "10 seconds"
 CONTINUOUS_CHECKPOINT = "2 seconds"
+LANDED_SCHEMA = "seq bigint, batch int, arrived timestamp, value string"
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def console_lines_to_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     out, checkpoint = f"{run}/out", f"{run}/checkpoint"
     for _ in range(2):
         land_lines(stream_table(spark, sf_dir, "console_lines"), out, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.schema(LANDED_SCHEMA).parquet(out)
 
 
 def start_passthrough_continuous(lines_stream: DataFrame, checkpoint: str, sink_format: str = "console",

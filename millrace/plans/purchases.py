@@ -106,6 +106,11 @@ def purchase_payload_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 VALID_COLUMNS = ["partition", "offset", "arrival", "id", "time", "item", "quantity", "event_date"]
 QUARANTINE_SCHEMA = "partition int, offset bigint, arrival timestamp, raw string, reason string"
+VALID_SCHEMA = (
+    "partition int, offset bigint, arrival timestamp, id string, time timestamp, item string, quantity int, "
+    "event_date date"
+)
+PURCHASE_COLUMNS_SCHEMA = "id string, time timestamp, item string, quantity int"
 
 
 def ingest_stream(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
@@ -145,7 +150,7 @@ def purchase_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = run_dir(spark, "purchase_ingest")
     sink = IngestSink(f"{run}/tables")
     drive_replay(_replay(spark, sf_dir, run), lambda s: start_ingest(s, sink, f"{run}/checkpoint"), restart_every=10)
-    return spark.read.parquet(sink.valid.path).select(*VALID_COLUMNS)
+    return sink.valid.read(spark, VALID_SCHEMA).select(*VALID_COLUMNS)
 
 
 # ---- de-duplication ----------------------------------------------------------------------
@@ -166,7 +171,7 @@ def purchase_dedup_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
         _replay(spark, sf_dir, run),
         lambda s: parquet_sink(dedup_by_id(s).select("id", "time", "item", "quantity"), out, f"{run}/checkpoint").start(),
     )
-    return spark.read.parquet(out)
+    return spark.read.schema(PURCHASE_COLUMNS_SCHEMA).parquet(out)
 
 
 def first_record_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -274,7 +279,7 @@ def _replay_watermarked(spark: SparkSession, sf_dir: str, job: str, stats: Obser
 def purchases_daily_watermarked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Closed (day, item) totals as the append-mode job emitted them."""
     out = _replay_watermarked(spark, sf_dir, "purchases_daily_watermarked")
-    return spark.read.parquet(out).select("start", "end", "item", "totalQuantity")
+    return spark.read.schema("start timestamp, end timestamp, item string, totalQuantity bigint").parquet(out)
 
 
 def late_purchase_records(spark: SparkSession, sf_dir: str) -> DataFrame:

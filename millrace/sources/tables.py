@@ -17,14 +17,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Watch ``root`` for the table's files as a stream, with the table's own schema.
+    """Watch the table's files as a stream, with the table's own schema.
 
-    The file source needs a folder, so the folder is watched with a glob filter on the
-    table's file name (a table may also be a folder of part files).
+    A table stored as a folder of part files is watched as that folder. The file source needs
+    a folder, so a table stored as one file is watched through its parent folder with a glob
+    filter on its file name.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()

@@ -76,3 +76,15 @@ def test_landing_resumes_from_checkpoint(spark, sf0001):
     console.land_lines(stream(), out, checkpoint)
     landed = spark.read.parquet(out)
     assert landed.count() == lines.count() and landed.select("seq").distinct().count() == lines.count()
+
+
+def test_stream_table_reads_file_and_folder_tables(spark, sf0001):
+    from millrace.sources.tables import stream_table
+
+    folder = run_dir(spark, "test_folder_table")
+    lines = read_table(spark, sf0001, "console_lines")
+    lines.repartition(3).write.parquet(f"{folder}/console_lines.parquet")
+    for root in (sf0001, folder):
+        run = run_dir(spark, "test_stream_table")
+        console.land_lines(stream_table(spark, root, "console_lines"), f"{run}/out", f"{run}/checkpoint")
+        assert spark.read.parquet(f"{run}/out").count() == lines.count()

@@ -20,11 +20,6 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_TEXT), F.replace(zoned, F.lit(" "), F.lit("T")).try_cast("timestamp"))
 
 
-def epoch_millis(ms: Column) -> Column:
-    """Milliseconds since the Unix epoch as an instant."""
-    return F.timestamp_millis(ms)
-
-
 _DAY_MICROS = 86_400_000_000
 
 

@@ -128,14 +128,17 @@ def tumbling_end(time_col: str, size: str) -> Column:
     return F.timestamp_micros((first + 1) * F.lit(size_us))
 
 
-def late_rows(df: DataFrame, batch: str, time_col: str, size: str, delay: str) -> DataFrame:
+def late_rows(df: DataFrame, batch: str, time_col: str, size: str, delay: str,
+              times: DataFrame | None = None) -> DataFrame:
     """The rows a watermarked window aggregation discards: those whose window had already
     closed, i.e. ended at or before the watermark left by the previous micro-batch.
 
     A row older than the watermark whose window is still open is kept. The per-batch
-    watermark table is one row per micro-batch and is broadcast to the rows.
+    watermark table is one row per micro-batch and is broadcast to the rows. ``times`` may
+    give a cheaper source of the same (batch, event time) pairs for computing it.
     """
-    marks = watermarks_by_batch(df, batch, time_col, delay).select(batch, "watermark_before")
+    source = times if times is not None else df
+    marks = watermarks_by_batch(source, batch, time_col, delay).select(batch, "watermark_before")
     tagged = df.join(F.broadcast(marks), on=batch, how="left")
     return tagged.where(tumbling_end(time_col, size) <= F.col("watermark_before")).drop("watermark_before")
 

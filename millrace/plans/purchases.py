@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.time import utc_date
-from millrace.operators.records import decode_purchases, purchase_outcome
+from millrace.operators.records import decode_json_lines, decode_purchases, purchase_outcome
 from millrace.operators.windows import (
     late_rows,
     leaderboard,
@@ -285,8 +285,11 @@ def purchases_daily_watermarked(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_purchase_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records the watermarked daily job drops: their day had closed before their arrival
     batch."""
-    decoded = _arrival_date(decode_purchases(_records(spark, sf_dir), keep=("partition", "offset", "timestamp")))
-    late = late_rows(decoded, "arrival_date", "time", DAY, LATE_DELAY)
+    records = _records(spark, sf_dir)
+    decoded = _arrival_date(decode_purchases(records, keep=("partition", "offset", "timestamp")))
+    # The watermarks need only the event time: parse that one field for them.
+    times = _arrival_date(decode_json_lines(records, "time timestamp", keep=("timestamp",)))
+    late = late_rows(decoded, "arrival_date", "time", DAY, LATE_DELAY, times=times)
     return late.select("partition", "offset", F.col("timestamp").alias("arrival"), "time", "item", "quantity")
 
 

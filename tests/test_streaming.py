@@ -88,3 +88,15 @@ def test_stream_table_reads_file_and_folder_tables(spark, sf0001):
         run = run_dir(spark, "test_stream_table")
         console.land_lines(stream_table(spark, root, "console_lines"), f"{run}/out", f"{run}/checkpoint")
         assert spark.read.parquet(f"{run}/out").count() == lines.count()
+
+
+def test_generic_start_writes_any_sink(spark, sf0001):
+    from millrace.sources.tables import stream_table
+    from millrace.streaming.sinks import start
+
+    run = run_dir(spark, "test_generic_start")
+    query = start(console.short(stream_table(spark, sf0001, "console_lines")), "parquet", f"{run}/checkpoint",
+                  trigger={"availableNow": True}, options={"path": f"{run}/out"})
+    query.awaitTermination()
+    expected = console.short(read_table(spark, sf0001, "console_lines")).count()
+    assert spark.read.parquet(f"{run}/out").count() == expected

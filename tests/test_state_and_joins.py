@@ -112,3 +112,23 @@ def test_lookup_broadcasts_only_small_tables(spark):
     assert "Broadcast" in plan._jdf.queryExecution().executedPlan().toString()
     big = bands.lookup(spark.range(20), max_rows=10)
     assert big.count() == 20
+
+
+def test_upsert_table_merges_snapshot_with_newer_versions(spark):
+    from millrace.streaming.sinks import UpsertTable
+
+    table = UpsertTable(f"{run_dir(spark, 'test_upsert')}/t", ("k",), compact_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 3)],
+        [("b", 4), ("d", 4)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+    assert table._snapshots(spark) == [2]
+    got = {r["k"]: r["v"] for r in table.current(spark).collect()}
+    assert got == {"a": 2, "b": 4, "c": 3, "d": 4}
+    table.write(spark.createDataFrame([("a", 9)], "k string, v bigint"), 3)
+    got = {r["k"]: r["v"] for r in table.current(spark).collect()}
+    assert got == {"a": 9, "b": 1, "c": 3}

@@ -139,3 +139,11 @@ def test_inferred_schema_merges_all_lines(spark):
     assert schema.simpleString() == (
         "struct<hometown:string,id:bigint,meta:struct<k:bigint>,name:string,score:double,tags:array<string>,year:bigint>"
     )
+
+
+def test_daily_totals_parse_each_line_once(spark, sf0001):
+    from millrace.plans import purchases
+
+    plan = purchases.purchases_daily_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert "ReadSchema: struct<value:binary>" in plan or "value#" in plan

@@ -79,7 +79,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = own.join(asked, ["item_id", "window"]).select(
         "text_key", "item_id", F.explode(F.arrays_zip("was", "now")).alias("v")
     )
-    values = values.where("v.was rlike '^\\x01|\\\\p{N}'").select("text_key", "item_id", F.lower("v.was").alias("was"), F.lower("v.now").alias("now"))
+    slot = F.col("v.was").rlike(rf"^{_NAME}|\p{{N}}")
+    values = values.where(slot).select("text_key", "item_id", F.lower("v.was").alias("was"), F.lower("v.now").alias("now"))
     values = values.groupBy("text_key", "item_id", "was", "now").agg(F.count("*").alias("n"))
     values = values.groupBy("text_key", "item_id", "was").agg(
         F.max("n").alias("main"), F.sum("n").alias("n"), F.max(F.struct("n", "now"))["now"].alias("now")

@@ -7,8 +7,8 @@ first parsed as VARIANT, which keeps the JSON token's own type, and then convert
 that type fits: a string field takes JSON strings only, integer fields JSON integers that fit,
 double fields any JSON number, timestamp fields ISO-8601 text (``iso_instant``). A missing,
 null or mistyped field is NULL; field names match case-sensitively; unknown fields are
-ignored. Because no field can fail to parse, the parser's corrupt-record column is set only
-when the line is not one JSON object, which gives a malformed flag without a second parse.
+ignored. Because no field can fail to parse, the parsed struct is NULL only when the line is not
+one JSON object, which gives a malformed flag without a second parse.
 
 Decoding is two steps: ``parse_fields`` (one parse per line) and ``typed_fields`` (reads the
 parsed struct), emitted through ``typed_rows``. ``decode_json_frame`` keeps them apart so that
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from millrace.functions.numbers import DECIMAL_TEXT, truncate_decimal_text
 from millrace.functions.time import iso_instant
 
-CORRUPT = "_corrupt_record"
+_END = "_end_of_line"
 _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER = _INTEGER + ("DOUBLE", "FLOAT")
 
@@ -48,17 +48,32 @@ def _variant_string(v: Column) -> Column:
     return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def parse_fields(value: Column | str, schema: T.StructType | str, flag_malformed: bool = False) -> Column:
-    """Parse JSON text once into a struct holding each declared field as VARIANT; with
-    ``flag_malformed`` also the corrupt-record text when the line is not one JSON object.
-    Without it the parse can be pruned to the fields a query reads."""
-    target = _as_schema(schema)
-    col = F.col(value) if isinstance(value, str) else value
-    fields = [T.StructField(f.name, T.VariantType()) for f in target.fields]
-    if not flag_malformed:
-        return F.from_json(col, T.StructType(fields))
-    fields.append(T.StructField(CORRUPT, T.StringType()))
-    return F.from_json(col, T.StructType(fields), {"columnNameOfCorruptRecord": CORRUPT})
+def parse_fields(value: Column | str, schema: T.StructType | str) -> Column:
+    """Parse JSON text once into a struct holding each declared field as VARIANT; NULL when the
+    text is not exactly one JSON object.
+
+    Spark's parser stops after the first JSON value and ignores what follows. So the text is read
+    as the first element of an array that ends in a mark: anything after the object moves the mark
+    or breaks the array.
+    """
+    col = (F.col(value) if isinstance(value, str) else value).cast("string")
+    fields = [T.StructField(f.name, T.VariantType()) for f in _as_schema(schema).fields]
+    rows = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.StringType())]))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_END}":"{_END}"}}]')), rows, options)
+    alone = F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))[_END] == _END), F.get(a, F.lit(0))))
+    return F.get(alone, F.lit(0))
+
+
+def _element_fits(kind: Column, dtype: T.DataType) -> Column:
+    """Whether the common JSON type of an array's elements is the declared one; VOID: no elements."""
+    if isinstance(dtype, T.StringType):
+        fits = kind == "STRING"
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        fits = _is_number(kind)
+    else:
+        fits = kind.isin(*_INTEGER)
+    return fits | (kind == "VOID")
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
@@ -74,7 +89,8 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(kind == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
     if isinstance(dtype, T.ArrayType):
-        return F.when(kind.startswith("ARRAY"), F.try_variant_get(raw, "$", dtype.simpleString()))
+        fits = _element_fits(F.regexp_extract(kind, "^ARRAY<(.*)>$", 1), dtype.elementType)
+        return F.when(fits, F.try_variant_get(raw, "$", dtype.simpleString()))
     return F.try_variant_get(raw, "$", dtype.simpleString())
 
 
@@ -85,14 +101,14 @@ def typed_fields(parsed: Column, schema: T.StructType | str) -> list[Column]:
 
 def is_malformed(parsed: Column) -> Column:
     """True when the parsed text was not one JSON object."""
-    return parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+    return parsed.isNull()
 
 
 def decode_json_frame(df: DataFrame, value: Column | str, schema: T.StructType | str, keep: list[str],
                       malformed: str | None = None) -> DataFrame:
     """``keep`` columns plus the declared fields decoded strictly from ``value``; with
     ``malformed`` also a boolean column of that name."""
-    parsed = df.select(*keep, parse_fields(value, schema, flag_malformed=malformed is not None).alias("_json"))
+    parsed = df.select(*keep, parse_fields(value, schema).alias("_json"))
     extra = [is_malformed(F.col("_json")).alias(malformed)] if malformed else []
     return parsed.select(*keep, typed_rows(typed_fields(F.col("_json"), schema) + extra))
 
@@ -124,9 +140,3 @@ def conformed_fields(parsed: Column, schema: T.StructType | str) -> list[Column]
             from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
         out.append(F.coalesce(from_number, from_text).cast(dtype).alias(f.name))
     return out
-
-
-def is_json_object(value: Column | str) -> Column:
-    """True when the text parses as one JSON object, false otherwise (never NULL)."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))

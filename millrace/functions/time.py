@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or one space, time with optional fraction, optional 'Z' or +hh:mm / -hh:mm zone.
 ISO_INSTANT_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
 def iso_instant(text: Column) -> Column:
     """An ISO-8601 date-time text as an instant; no zone means UTC. Anything else, or a
     date that is not on the calendar, is NULL. The session time zone plays no part."""
-    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), text).otherwise(
+    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), text).otherwise(
         F.concat(text, F.lit("Z"))
     )
     return F.when(text.rlike(ISO_INSTANT_TEXT), F.replace(zoned, F.lit(" "), F.lit("T")).try_cast("timestamp"))

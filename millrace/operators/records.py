@@ -3,7 +3,7 @@
 Each decoder is a ``DataFrame -> DataFrame`` projection, so it runs unchanged on a stream or
 a table and Catalyst prunes the fields a later step does not use. Line decoders keep the
 feed's ``seq``, ``batch`` and ``arrived`` columns when present and add ``ok``; lines that are
-not ok can be routed to a quarantine with their raw text (``quarantine_lines``).
+not ok can be routed to a quarantine with their raw text.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ def decode_quotes(lines: DataFrame) -> DataFrame:
     their quotes, spaces are kept, extra fields are ignored, a field that does not parse is
     NULL, and empty lines give no row."""
     meta = [c for c in ("file",) if c in lines.columns]
-    parsed = F.from_csv(F.col("value"), QUOTE_SCHEMA, {"dateFormat": QUOTE_DATE_FORMAT, "mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("value"), QUOTE_SCHEMA, {"dateFormat": QUOTE_DATE_FORMAT, "mode": "PERMISSIVE", "escape": '"'})
     return (
         lines.filter(F.col("value") != "")
         .select(*meta, parsed.alias("_r"))
@@ -139,11 +139,6 @@ def decode_quotes(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(decoded: DataFrame) -> DataFrame:
-    """Lines that did not decode, with their raw text."""
-    return decoded.filter(~F.col("ok")).select(*_meta(decoded), F.col("value").alias("raw"))
-
-
 def infer_json_schema(lines: DataFrame, value: str = "value", required: str | None = None) -> T.StructType:
     """Infer one record schema from all JSON lines, as Spark's JSON reader would: fields in
     alphabetical order, integers as bigint, fractions as double, malformed lines skipped.
@@ -153,7 +148,9 @@ def infer_json_schema(lines: DataFrame, value: str = "value", required: str | No
     The lines' schemas are merged by an aggregate on the executors; only the merged schema
     string reaches the driver.
     """
-    merged = lines.select(F.schema_of_variant_agg(F.try_parse_json(F.col(value).cast("string"))).alias("s")).first()
+    text = F.col(value).cast("string")
+    objects = lines.where(F.ltrim(text).startswith("{"))
+    merged = objects.select(F.schema_of_variant_agg(F.try_parse_json(text)).alias("s")).first()
     text = merged["s"] if merged else None
     inferred = _variant_schema_to_struct(text) if text and text.startswith("OBJECT<") else T.StructType([])
     if required:
@@ -211,8 +208,3 @@ def _parse_variant_type(text: str) -> T.DataType:
         return T.StringType()
 
     return parse()
-
-
-def column_or_null(df: DataFrame, name: str, dtype: str) -> Column:
-    """``df[name]`` when present, else a typed NULL (for records missing a field)."""
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)

@@ -141,11 +141,3 @@ def late_rows(df: DataFrame, batch: str, time_col: str, size: str, delay: str,
     marks = watermarks_by_batch(source, batch, time_col, delay).select(batch, "watermark_before")
     tagged = df.join(F.broadcast(marks), on=batch, how="left")
     return tagged.where(tumbling_end(time_col, size) <= F.col("watermark_before")).drop("watermark_before")
-
-
-def kept_rows(df: DataFrame, batch: str, time_col: str, size: str, delay: str) -> DataFrame:
-    """The complement of ``late_rows`` among rows with an event time."""
-    marks = watermarks_by_batch(df, batch, time_col, delay).select(batch, "watermark_before")
-    tagged = df.where(F.col(time_col).isNotNull()).join(F.broadcast(marks), on=batch, how="left")
-    closed = tumbling_end(time_col, size) <= F.col("watermark_before")
-    return tagged.where(~F.coalesce(closed, F.lit(False))).drop("watermark_before")

@@ -189,7 +189,7 @@ def car_spec_clusters(spark: SparkSession, sf_dir: str, k: int = 4, seed: int =
     (Lloyd's iterations, k-means|| start), and describe each cluster."""
     cars = _complete_specs(_cars(spark, sf_dir), ["Miles_per_Gallon"])
     cols = SPECS + ["Miles_per_Gallon"]
-    if cars.select(F.count(F.lit(1))).first()[0] < k:
+    if cars.isEmpty():
         schema = "cluster int, cars bigint, " + ", ".join(f"avg_{c} double" for c in cols) + ", commonest_origin string"
         return spark.createDataFrame([], schema)
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(

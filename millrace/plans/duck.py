@@ -73,10 +73,6 @@ def bucket(ts: str, seconds: int) -> str:
     return f"timezone('UTC', make_timestamp(CAST(floor(epoch_us({ts}) / {us}) AS BIGINT) * {us}))"
 
 
-def micros_ts(us: str) -> str:
-    return f"timezone('UTC', make_timestamp({us}))"
-
-
 def trunc_int_text(x: str, sqltype: str = "INTEGER") -> str:
     """Integer part of decimal text (already trimmed), NULL when not decimal or too big."""
     sign = f"regexp_extract({x}, '^([+-]?)', 1)"

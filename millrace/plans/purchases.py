@@ -113,12 +113,10 @@ VALID_SCHEMA = (
 PURCHASE_COLUMNS_SCHEMA = "id string, time timestamp, item string, quantity int"
 
 
-def ingest_stream(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Validated records, once per (partition, offset): a copy of a record landed twice
-    carries the same broker timestamp, so de-duplication state expires with a watermark on
-    it."""
-    checked = purchase_outcome(records.withWatermark("timestamp", delay).dropDuplicates(["partition", "offset", "timestamp"]))
-    return checked.select(
+def ingest_stream(records: DataFrame) -> DataFrame:
+    """Validated records. There is no watermark, so a partition that lags behind the others by
+    days lands in full."""
+    return purchase_outcome(records).select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "id", "time", "item", "quantity",
         F.col("value").cast("string").alias("raw"), "reason", utc_date(F.col("time")).alias("event_date"),
     )
@@ -138,6 +136,23 @@ class IngestSink(RoutedSink):
         )
         self.valid, self.quarantine = self.good, self.bad
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Writes each (partition, offset) once. Copies of a record share their arrival time, so
+        only what earlier batches landed in this batch's arrival range is looked at."""
+        spark, keys = batch.sparkSession, ["partition", "offset"]
+        batch.persist()
+        try:
+            first, last = batch.agg(F.min("arrival"), F.max("arrival")).first()
+            tables = ((self.valid, VALID_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))
+            landed = [
+                table.read(spark, schema).where((F.col("batch_id") < batch_id) & F.col("arrival").between(first, last)).select(keys)
+                for table, schema in tables
+            ]
+            fresh = batch.dropDuplicates(keys).join(landed[0].union(landed[1]), keys, "left_anti")
+            super().write(fresh, batch_id)
+        finally:
+            batch.unpersist()
+
 
 def start_ingest(records: DataFrame, sink: IngestSink, checkpoint: str) -> StreamingQuery:
     """Start landing a purchase record stream through ``sink``."""
@@ -394,17 +409,18 @@ def purchase_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def purchase_resend_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arrival date: records received, distinct (partition, offset) records, copies of a
-    record landed twice, records with an id, distinct ids, and re-sent purchases (records
-    with an id beyond the first per id and day)."""
+    record landed twice, records with an id, distinct ids, and purchases that the producer sent again
+    (distinct records with an id beyond the first per id and day)."""
     decoded = _purchases(spark, sf_dir, keep=("partition", "offset", "timestamp"))
     return decoded.groupBy(utc_date(F.col("timestamp")).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("partition", "offset").alias("distinct_records"),
         F.count("id").alias("with_id"),
         F.count_distinct("id").alias("distinct_ids"),
+        F.count_distinct(*(F.when(F.col("id").isNotNull(), F.col(c)) for c in ("partition", "offset"))).alias("sent"),
     ).select(
         "arrival_date", "records", "distinct_records", (F.col("records") - F.col("distinct_records")).alias("copies"),
-        "with_id", "distinct_ids", (F.col("with_id") - F.col("distinct_ids")).alias("resent"),
+        "with_id", "distinct_ids", (F.col("sent") - F.col("distinct_ids")).alias("resent"),
     )
 
 
@@ -520,6 +536,6 @@ FROM ({PURCHASES_DECODED_SQL}) WHERE time IS NOT NULL GROUP BY ALL
 PURCHASE_RESEND_RATE_SQL = f"""
 SELECT arrival_date, count(*) AS records, count(DISTINCT (partition, "offset")) AS distinct_records,
        count(*) - count(DISTINCT (partition, "offset")) AS copies, count(id) AS with_id, count(DISTINCT id) AS distinct_ids,
-       count(id) - count(DISTINCT id) AS resent
+       count(DISTINCT CASE WHEN id IS NOT NULL THEN (partition, "offset") END) - count(DISTINCT id) AS resent
 FROM ({PURCHASES_DECODED_SQL}) GROUP BY arrival_date
 """

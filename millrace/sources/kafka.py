@@ -41,11 +41,6 @@ def payload_text(records: DataFrame) -> DataFrame:
     return records.select("topic", F.col("value").cast("string").alias("actualValue"))
 
 
-def to_kafka_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """The ``key``/``value`` string columns the Kafka sink writes."""
-    return df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"))
-
-
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
     """Start publishing a stream of ``key``/``value`` rows to ``topic``; the query's own
     checkpoint makes a restart neither lose nor repeat records the sink acknowledged."""

@@ -71,10 +71,6 @@ class Replay:
         self.prepare()
         self._rename(f"{self.staging}/_replay_key={_key_text(key)}", f"{self.landing}/batch-{_key_text(key)}")
 
-    def feed_all(self, keys: Iterable) -> None:
-        for key in keys:
-            self.feed(key)
-
     def _fs_for(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -31,13 +31,21 @@ class BatchFolders:
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches' rows, with ``batch_id``; an empty table of ``schema`` when no batch
-        was written."""
-        try:
-            return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-        except Exception:
-            if schema is None:
-                raise
+        was written. A batch that can't be read is an error."""
+        if schema is not None and not self._folders(spark, "batch_id="):
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+
+    def _folders(self, spark: SparkSession, prefix: str) -> list[int]:
+        """Numbers of the committed folders ``<prefix><number>``, in order."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        paths = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith(prefix)]
+        done = [path for path in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
+        return sorted(int(path.getName().removeprefix(prefix)) for path in done)
 
 
 def parquet_sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> DataStreamWriter:
@@ -104,10 +112,6 @@ def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_e
         after_batch(query, None)
 
 
-def with_batch_column(df: DataFrame, batch_id: int, name: str = "batch_id") -> DataFrame:
-    return df.withColumn(name, F.lit(batch_id).cast("bigint"))
-
-
 def drive_replays(replays: list, start: Callable[[list[DataFrame]], StreamingQuery]) -> None:
     """Run one query over several replayed feeds that share batch numbering: in each round,
     every feed that recorded that batch publishes it, then the query catches up."""
@@ -147,20 +151,10 @@ class UpsertTable(BatchFolders):
             self.compact(batch.sparkSession, batch_id)
 
     def _snapshots(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        return self._folders(spark, "snapshot=")
 
     def _state(self, spark: SparkSession, upto: int | None, schema: str | None) -> DataFrame:
-        snapshots = [s for s in self._snapshots(spark) if upto is None or s <= upto]
+        snapshots = [s for s in self._snapshots(spark) if upto is None or s < upto]
         versions = self.read(spark, schema)
         if upto is not None:
             versions = versions.where(F.col("batch_id") <= upto)
@@ -173,7 +167,8 @@ class UpsertTable(BatchFolders):
         return versions.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the state as of batch ``upto`` as a snapshot (idempotent per batch id)."""
+        """Write the state as of batch ``upto`` as a snapshot, built from earlier snapshots only, so
+        a rerun batch replaces its own attempt."""
         self._state(spark, upto, None).write.mode("overwrite").parquet(f"{self.path}/snapshot={upto}")
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.functions.json import decode_json_frame
 from millrace.functions.numbers import lenient_int
+from millrace.functions.time import iso_instant
 from millrace.operators.records import (
     infer_json_schema,
     conform_cars,
@@ -147,3 +150,32 @@ def test_daily_totals_parse_each_line_once(spark, sf0001):
     plan = purchases.purchases_daily_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert "ReadSchema: struct<value:binary>" in plan or "value#" in plan
+
+
+CAR_TEXT = '{"Name": "x", "Horsepower": 7}'
+
+
+@pytest.mark.parametrize(
+    "text", [f"{CAR_TEXT} xyz", CAR_TEXT * 2, f"{CAR_TEXT}}}", f"{CAR_TEXT}] x", f"{CAR_TEXT}, 1", "{'Name': 'x'}", "7", "null", "", "[]", None]
+)
+def test_only_one_whole_json_object_is_valid(spark, text):
+    lines = spark.createDataFrame([(CAR_TEXT,), (text,)], "value string")
+    rows = decode_json_frame(lines, "value", "Name string, Horsepower int", [], malformed="bad").collect()
+    assert [tuple(r) for r in rows] == [("x", 7, False), (None, None, True)]
+
+
+@pytest.mark.parametrize("text, expected", [("[1,2]", [1, 2]), ("[]", []), ('["1",2.7,true]', None), ('["x"]', None), ("[1,null]", [1, None])])
+def test_array_elements_keep_their_json_type(spark, text, expected):
+    lines = spark.createDataFrame([(f'{{"guitars": {text}}}',)], "value string")
+    assert decode_json_frame(lines, "value", "guitars array<bigint>", []).first()["guitars"] == expected
+
+
+def test_schema_comes_from_objects_only(spark):
+    lines = spark.createDataFrame([('{"id": 1, "name": "a"}',), ("7",)], "value string")
+    assert infer_json_schema(lines).fieldNames() == ["id", "name"]
+
+
+def test_quoted_quotes_and_line_ends(spark):
+    quote = spark.createDataFrame([('"A ""x""",Jan 1 2000,5.5',)], "value string")
+    assert decode_quotes(quote).first()["company"] == 'A "x"'
+    assert spark.range(1).select(iso_instant(F.lit("2025-03-01T00:00:00Z\n"))).first()[0] is None

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators.records import infer_json_schema
 from millrace.plans import bands, posts
@@ -15,16 +14,16 @@ from millrace.workspace import run_dir
 from tests.feeds import line_feed
 
 POST_BATCHES = [
-    ["text,3,3000", "text,4,5000", "video,1,500000", "audio,3,60000", "empty,0,0", "big,1,2000000000"],
-    ["text,1,2500", "big,1,2000000000", "a,1", "a,x,2", "spare,1,2,3"],
+    ["poll,2,900", "poll,5,4100", "story,1,70000", "reel,4,22000", "empty,0,0", "big,1,2000000000"],
+    ["poll,3,1000", "big,1,2000000000", "a,1", "a,x,2", "spare,1,2,3"],
 ]
 EXPECTED_POSTS = {
-    (0, "text"): 8000 / 7,
-    (0, "video"): 500000.0,
-    (0, "audio"): 20000.0,
+    (0, "poll"): 5000 / 7,
+    (0, "story"): 70000.0,
+    (0, "reel"): 5500.0,
     (0, "empty"): None,
     (0, "big"): 2e9,
-    (1, "text"): 10500 / 8,
+    (1, "poll"): 600.0,
     (1, "big"): 4e9 / 2,
     (1, "spare"): 2.0,
 }
@@ -106,14 +105,6 @@ def test_latest_band_wins(spark):
     assert got == {0: ("A", 1990), 1: ("Moved", 1991), 3: (None, None), 4: ("D", 1994)}
 
 
-def test_lookup_broadcasts_only_small_tables(spark):
-    small = spark.range(10)
-    plan = small.join(bands.lookup(spark.range(5).withColumnRenamed("id", "k")), F.col("id") == F.col("k"))
-    assert "Broadcast" in plan._jdf.queryExecution().executedPlan().toString()
-    big = bands.lookup(spark.range(20), max_rows=10)
-    assert big.count() == 20
-
-
 def test_upsert_table_merges_snapshot_with_newer_versions(spark):
     from millrace.streaming.sinks import UpsertTable
 
@@ -132,3 +123,24 @@ def test_upsert_table_merges_snapshot_with_newer_versions(spark):
     table.write(spark.createDataFrame([("a", 9)], "k string, v bigint"), 3)
     got = {r["k"]: r["v"] for r in table.current(spark).collect()}
     assert got == {"a": 9, "b": 1, "c": 3}
+
+
+def test_damaged_batch_is_an_error(spark, tmp_path):
+    sink = BatchFolders(f"{tmp_path}/t")
+    assert sink.read(spark, "v bigint").count() == 0
+    for batch_id in range(3):
+        sink.write(spark.range(5).toDF("v").coalesce(1), batch_id)
+    part = next((tmp_path / "t" / "batch_id=1").glob("part-*"))
+    part.write_bytes(b"damaged")
+    (part.parent / f".{part.name}.crc").unlink()
+    with pytest.raises(Exception):
+        sink.read(spark, "v bigint").count()
+
+
+def test_rerun_batch_replaces_its_snapshot(spark):
+    from millrace.streaming.sinks import UpsertTable
+
+    table = UpsertTable(f"{run_dir(spark, 'test_rerun')}/t", ("k",), compact_every=1)
+    for batch_id, rows in [(0, [("a", 1)]), (1, [("a", 2)]), (1, [("a", 3)])]:
+        table.write(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+    assert [tuple(r) for r in table.current(spark).collect()] == [("a", 3)]

@@ -159,12 +159,12 @@ def _with_model_year(cars: DataFrame) -> DataFrame:
 
 
 def car_origin_classifier(spark: SparkSession, sf_dir: str, seed: int = 7) -> DataFrame:
-    """Train a random forest to predict origin from the specs on a random 80% of the cars
+    """Train a random forest to predict origin from the specs on a random 80% of the distinct cars
     and report accuracy on the held-out 20%, next to always guessing the commonest origin."""
     cars = _with_model_year(_cars(spark, sf_dir))
     rows = _complete_specs(cars, ["Miles_per_Gallon", "model_year", "Origin"]).select(
         *[F.col(c).cast("double").alias(c) for c in CLASSIFIER_FEATURES], "Origin"
-    )
+    ).distinct()
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
     if train.isEmpty() or test.isEmpty():
         return spark.createDataFrame([], CLASSIFIER_SCHEMA)

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.time import utc_date
+from millrace.functions.time import plus_seconds, utc_date
 from millrace.operators.records import decode_json_lines, decode_purchases, purchase_outcome
 from millrace.operators.windows import (
+    duration_seconds,
     late_rows,
     leaderboard,
     sliding_totals,
     top_per_window,
+    tumbling_end,
     windowed,
 )
 from millrace.plans import duck
@@ -424,6 +426,26 @@ def purchase_resend_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def restated_sales(records: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
+    """Per event date and item: the quantity known ``delay`` after the day ended, the purchases that
+    came in later, and the quantity with them. Re-sent and copied records count once."""
+    columns = ["id", "time", "item", "quantity"]
+    complete = decode_purchases(records, ("timestamp", "partition", "offset")).dropna(subset=columns)
+    first = F.min_by(F.struct("time", "item", "quantity", "timestamp"), F.struct("timestamp", "partition", "offset"))
+    sales = complete.groupBy("id").agg(first.alias("_p")).select("_p.*")
+    late = F.col("timestamp") >= plus_seconds(tumbling_end("time", DAY), duration_seconds(delay))
+    return sales.groupBy(utc_date(F.col("time")).alias("event_date"), "item").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("quantity"))).alias("first_quantity"),
+        F.count_if(late).alias("late_purchases"),
+        F.sum("quantity").alias("final_quantity"),
+    )
+
+
+def daily_sales_restated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily sales per item as first reported and as corrected by late purchases."""
+    return restated_sales(_records(spark, sf_dir))
+
+
 # ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
 
 _TEXT = "decode(value)"
@@ -539,3 +561,12 @@ SELECT arrival_date, count(*) AS records, count(DISTINCT (partition, "offset"))
        count(DISTINCT CASE WHEN id IS NOT NULL THEN (partition, "offset") END) - count(DISTINCT id) AS resent
 FROM ({PURCHASES_DECODED_SQL}) GROUP BY arrival_date
 """
+DAILY_SALES_RESTATED_SQL = f"""
+WITH p AS (SELECT *, CAST(time AS DATE) AS event_date, r.timestamp >= date_trunc('day', time) + INTERVAL 25 HOUR AS late
+           FROM ({PURCHASES_DECODED_SQL}) r
+           WHERE id IS NOT NULL AND time IS NOT NULL AND item IS NOT NULL AND quantity IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY r.timestamp, partition, "offset") = 1)
+SELECT event_date, item, CAST(coalesce(sum(quantity) FILTER (NOT late), 0) AS BIGINT) AS first_quantity,
+       count(*) FILTER (late) AS late_purchases, CAST(sum(quantity) AS BIGINT) AS final_quantity
+FROM p GROUP BY event_date, item
+"""

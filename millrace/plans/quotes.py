@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.records import QUOTE_DATE_FORMAT, QUOTE_SCHEMA, decode_quotes
@@ -52,6 +52,31 @@ def company_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return price_summary(quotes_csv_decode(spark, sf_dir))
 
 
+def market_index(quotes: DataFrame) -> DataFrame:
+    """Per month, the mean price change against the month before over all companies that have both
+    prices, and the index (100 at first) that these changes add up to. Only the last step, over one
+    row per month, runs in one task."""
+    value = F.col("value")
+    priced = quotes.where(F.col("company").isNotNull() & F.col("date").isNotNull() & (value > 0) & (value < float("inf")))
+    latest = F.min(F.struct((-F.unix_date("date")).alias("age"), "value"))
+    prices = priced.groupBy("company", F.trunc("date", "month").alias("month")).agg(latest["value"].alias("price"))
+    by_month = Window.partitionBy("company").orderBy("month")
+    adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
+    changes = prices.withColumn("_before", F.when(adjacent, F.lag("price").over(by_month))).where(F.col("_before").isNotNull())
+    months = changes.groupBy("month").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count_if(F.col("price") > F.col("_before")).alias("risers"),
+        F.avg(F.col("price") / F.col("_before") - 1).alias("mean_return"),
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
+
+
+def monthly_market_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month by month, the average price change across companies and the resulting index."""
+    return market_index(quotes_csv_decode(spark, sf_dir))
+
+
 # ---- reference SQL (DuckDB, over the raw tables) ------------------------------------------
 
 
@@ -77,3 +102,13 @@ SELECT s.company, months, first_date, last_date,
        min_value, max_value, avg_value
 FROM s
 """
+MONTHLY_MARKET_INDEX_SQL = f"""
+WITH q AS (SELECT company, date, CAST(date_trunc('month', date) AS DATE) AS month, value FROM ({QUOTES_CSV_DECODE_SQL})
+           WHERE company IS NOT NULL AND date IS NOT NULL AND isfinite(value) AND value > 0
+           QUALIFY row_number() OVER (PARTITION BY company, date_trunc('month', date) ORDER BY date DESC, value) = 1),
+r AS (SELECT b.month, b.value / a.value - 1 AS change, b.value > a.value AS rose
+      FROM q a JOIN q b ON a.company = b.company AND b.month = a.month + INTERVAL 1 MONTH),
+m AS (SELECT month, count(*) AS companies, CAST(count(*) FILTER (rose) AS BIGINT) AS risers, avg(change) AS mean_return
+      FROM r GROUP BY month)
+SELECT *, 100 * (SELECT product(1 + e.mean_return) FROM m e WHERE e.month <= m.month) AS index_level FROM m
+"""

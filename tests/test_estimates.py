@@ -55,8 +55,10 @@ def test_origin_classifier_reports_held_out_accuracy(spark, sf001):
     complete = cars._complete_specs(
         cars._with_model_year(cars.decode_cars(read_table(spark, sf001, "car_lines"))),
         ["Miles_per_Gallon", "model_year", "Origin"],
-    ).count()
-    assert row["train_rows"] + row["test_rows"] == complete
+    )
+    # A repeated car must not be both learned from and tested on.
+    distinct = complete.select(*cars.CLASSIFIER_FEATURES, "Origin").distinct().count()
+    assert row["train_rows"] + row["test_rows"] == distinct < complete.count()
     assert row["test_rows"] > 0 and 0.0 <= row["accuracy"] <= 1.0
     assert row["accuracy"] >= row["baseline_accuracy"] - 0.1
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from millrace.plans import bands, cars, colors, console, posts, purchases, quotes
+from millrace.plans import bands, cars, checkouts, colors, console, posts, purchases, quotes
 from tests.compare import assert_same, duck_tables, rows_of_spark, rows_of_sql
 
 BATCH_JOBS = {
@@ -60,6 +60,12 @@ BATCH_JOBS = {
     "quotes_csv_decode": (quotes.quotes_csv_decode, quotes.QUOTES_CSV_DECODE_SQL),
     "company_price_summary": (quotes.company_price_summary, quotes.COMPANY_PRICE_SUMMARY_SQL),
     "purchase_resend_rate": (purchases.purchase_resend_rate, purchases.PURCHASE_RESEND_RATE_SQL),
+    "daily_sales_restated": (purchases.daily_sales_restated, purchases.DAILY_SALES_RESTATED_SQL),
+    "purchase_sessions": (checkouts.purchase_sessions, checkouts.PURCHASE_SESSIONS_SQL),
+    "buyer_weekly_retention": (checkouts.buyer_weekly_retention, checkouts.BUYER_WEEKLY_RETENTION_SQL),
+    "players_band_at_arrival": (bands.players_band_at_arrival, bands.PLAYERS_BAND_AT_ARRIVAL_SQL),
+    "late_players_within_join": (bands.late_players_within_join, bands.LATE_PLAYERS_WITHIN_JOIN_SQL),
+    "monthly_market_index": (quotes.monthly_market_index, quotes.MONTHLY_MARKET_INDEX_SQL),
 }
 
 ORDERED_JOBS = {

@@ -14,6 +14,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +52,10 @@ class Vocabulary:
         ]
         self._fill(*np.array(known, np.int64).reshape(-1, 2).T)
         self.pieces: dict[str, bytes] = {}
+        spelled = [self.tokens.get(rank, b"") for rank in range(self.size)]
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.lengths = np.array([len(token) for token in spelled])
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
@@ -80,21 +86,23 @@ class Vocabulary:
             open_, slots = open_[on], (slots[on] + 1) & (len(self.keys) - 1)
         return out.reshape(left.shape)
 
-    def _rows(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of pieces of similar length, all merged together."""
+    def _rows(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Packed ids of pieces of similar length, all merged together."""
         lengths = np.array([len(p) for p in pieces])
         width = int(lengths.max())
         rows = np.full((len(pieces), width + 1), -1, np.int32)
         inside = np.arange(width + 1) < lengths[:, None]
         rows[inside] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks = self.merged(rows[:, :-1], rows[:, 1:])
-        out, at = [None] * len(pieces), np.arange(len(pieces))
+        out, at = np.zeros((len(pieces), width), "<u4"), np.arange(len(pieces))
+        counts = np.zeros(len(pieces), np.int64)
         while len(at):
             best = ranks.argmin(axis=1)
             rank = ranks[np.arange(len(at)), best]
-            for i in np.flatnonzero(rank == _NONE):
-                out[at[i]] = rows[i][rows[i] >= 0]
             on = rank != _NONE
+            done = rows[~on, :width]
+            out[at[~on], : done.shape[1]] = done
+            counts[at[~on]] = (done >= 0).sum(axis=1)
             at, rows, ranks, best, rank = at[on], rows[on], ranks[on], best[on], rank[on]
             if not len(at):
                 break
@@ -109,7 +117,8 @@ class Vocabulary:
             ranks[every, right] = self.merged(rows[every, right], rows[every, right + 1])
             left = np.flatnonzero(best > 0)
             ranks[left, best[left] - 1] = self.merged(rows[left, best[left] - 1], rows[left, best[left]])
-        return out
+        packed, starts = out.tobytes(), range(0, out.nbytes, 4 * width)
+        return [packed[a : a + n] for a, n in zip(starts, (4 * counts).tolist())]
 
     def _long(self, piece: bytes) -> np.ndarray:
         """Ids of one long piece: the same merges, by a heap of pairs over linked tokens."""
@@ -138,25 +147,28 @@ class Vocabulary:
                 push(before[i], i)
         return np.array([x for x in ids if x >= 0], np.int32)
 
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        ids = np.frombuffer(packed, "<u4")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        return self.spelled[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes()
+
     def encode(self, pieces: list[str]) -> None:
         """Adds the packed ids of new pieces to ``self.pieces``."""
-        raw = sorted((p.encode() for p in pieces), key=len)
-        merged = []
-        for piece in raw:
-            if (own := self.ids.get(piece)) is not None:
-                self.pieces[piece.decode()] = own.to_bytes(4, "little")
-            elif len(piece) > _LONG:
-                self.pieces[piece.decode()] = self._long(piece).astype("<u4").tobytes()
+        merged = defaultdict(list)
+        for piece in pieces:
+            raw = piece.encode()
+            if (own := self.ids.get(raw)) is not None:
+                self.pieces[piece] = own.to_bytes(4, "little")
+            elif len(raw) > _LONG:
+                self.pieces[piece] = self._long(raw).astype("<u4").tobytes()
             else:
-                merged.append(piece)
-        at = 0
-        while at < len(merged):
-            to = at + 1
-            while to < len(merged) and to - at < 20_000 and len(merged[to]) <= len(merged[at]) * 5 // 4 + 1:
-                to += 1
-            for piece, ids in zip(merged[at:to], self._rows(merged[at:to])):
-                self.pieces[piece.decode()] = ids.astype("<u4").tobytes()
-            at = to
+                merged[len(raw) if len(raw) < 16 else len(raw) // 16 * 16].append((piece, raw))
+        for bucket in merged.values():
+            for at in range(0, len(bucket), 20_000):
+                some, raw = zip(*bucket[at : at + 20_000])
+                self.pieces.update(zip(some, self._rows(raw)))
 
 
 @lru_cache(maxsize=2)
@@ -197,11 +209,8 @@ def bpe_decoded(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        token = _vocabulary(ranks).tokens.__getitem__
-        return pa.array(
-            [None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in packed.to_pylist()],
-            pa.binary(),
-        )
+        spelled = _vocabulary(ranks).decode
+        return pa.array([None if x is None else spelled(x) for x in packed.to_pylist()], pa.binary())
 
     return decode(ids)
 

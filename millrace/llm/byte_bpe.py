@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 A text is split by a pattern, and each piece is encoded by itself. New pieces of many texts are
-encoded at once: sorted by length into padded numpy matrices of token ids, every row merges its
-leftmost pair of least rank in each round, until no row has a pair that the vocabulary knows.
-Rows that are done leave the matrix, and the columns after a merge move up.
+encoded at once: dealt by length into padded numpy matrices of token ids, every piece merges its
+leftmost pair of least rank in each round, until none has a pair that the vocabulary knows.
+Pieces that are done leave the matrix, and the tokens after a merge move up.
 
 Token ids travel as binary columns, four little-endian bytes an id, the form in which token
 shards are stored.
@@ -15,11 +15,13 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -28,11 +30,19 @@ from millrace.sources.tables import read_table
 
 #: How texts are split before merging: contractions, words, numbers, signs and blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = regex.compile(PATTERN).findall
+_BLANK_BEFORE_SPACE = regex.compile(r"\s ").search
 _NONE = np.iinfo(np.int32).max
 #: Pieces beyond this many bytes are merged with a heap: a matrix would cost the square of the length.
 _LONG = 256
-#: Encoded pieces that a task keeps for reuse; the cache starts anew beyond that.
-_KEPT = 200_000
+#: Encoded words that a task keeps for reuse; the cache starts anew beyond that.
+_KEPT = 400_000
+
+
+def _joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen runs of ``values``, one after another."""
+    own = lengths[chosen]
+    return values[np.repeat(starts[chosen] - np.cumsum(own) + own, own) + np.arange(own.sum())]
 
 
 class Vocabulary:
@@ -51,7 +61,7 @@ class Vocabulary:
             if (left := self.ids.get(token[:k])) is not None and (right := self.ids.get(token[k:])) is not None
         ]
         self._fill(*np.array(known, np.int64).reshape(-1, 2).T)
-        self.pieces: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
         spelled = [self.tokens.get(rank, b"") for rank in range(self.size)]
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.lengths = np.array([len(token) for token in spelled])
@@ -86,39 +96,37 @@ class Vocabulary:
             open_, slots = open_[on], (slots[on] + 1) & (len(self.keys) - 1)
         return out.reshape(left.shape)
 
-    def _rows(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """Packed ids of pieces of similar length, all merged together."""
+    def _merged_together(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Packed ids of pieces of similar length: one piece a column, one merge a column in each round."""
         lengths = np.array([len(p) for p in pieces])
         width = int(lengths.max())
-        rows = np.full((len(pieces), width + 1), -1, np.int32)
-        inside = np.arange(width + 1) < lengths[:, None]
-        rows[inside] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        ranks = self.merged(rows[:, :-1], rows[:, 1:])
-        out, at = np.zeros((len(pieces), width), "<u4"), np.arange(len(pieces))
-        counts = np.zeros(len(pieces), np.int64)
+        ids = np.full((len(pieces), width + 1), -1, np.int32)
+        ids[np.arange(width + 1) < lengths[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        ids = np.ascontiguousarray(ids.T)
+        ranks = self.merged(ids[:-1], ids[1:])
+        out, at = np.full((len(pieces), width), -1, "<i4"), np.arange(len(pieces))
         while len(at):
-            best = ranks.argmin(axis=1)
-            rank = ranks[np.arange(len(at)), best]
+            best = ranks.argmin(axis=0)
+            rank = ranks[best, np.arange(len(at))]
             on = rank != _NONE
-            done = rows[~on, :width]
-            out[at[~on], : done.shape[1]] = done
-            counts[at[~on]] = (done >= 0).sum(axis=1)
-            at, rows, ranks, best, rank = at[on], rows[on], ranks[on], best[on], rank[on]
-            if not len(at):
-                break
+            out[at[~on], : len(ranks)] = ids[:-1, ~on].T
+            at, ids, ranks, best, rank = at[on], ids[:, on], ranks[:, on], best[on], rank[on]
             every = np.arange(len(at))
-            columns = np.arange(rows.shape[1] - 1)
-            rows[every, best] = rank
-            rows = np.take_along_axis(rows, columns + (columns > best[:, None]), axis=1)
-            rows = np.pad(rows, ((0, 0), (0, 1)), constant_values=-1)[:, : int((rows >= 0).sum(axis=1).max()) + 1]
-            columns = np.arange(rows.shape[1] - 1)
-            ranks = np.take_along_axis(ranks, np.minimum(columns + (columns > best[:, None]), ranks.shape[1] - 1), axis=1)
-            right = np.minimum(best, rows.shape[1] - 2)
-            ranks[every, right] = self.merged(rows[every, right], rows[every, right + 1])
+            ids[best, every] = rank
+            # Every column got shorter by one token, and so does the matrix.
+            behind = np.arange(len(ranks))[:, None] > best
+            ids = np.where(behind, ids[1:], ids[:-1])
+            ranks = np.where(behind[:-1], ranks[1:], ranks[:-1])
+            right = np.flatnonzero(best < len(ranks))
+            ranks[best[right], right] = self.merged(ids[best[right], right], ids[best[right] + 1, right])
             left = np.flatnonzero(best > 0)
-            ranks[left, best[left] - 1] = self.merged(rows[left, best[left] - 1], rows[left, best[left]])
-        packed, starts = out.tobytes(), range(0, out.nbytes, 4 * width)
-        return [packed[a : a + n] for a, n in zip(starts, (4 * counts).tolist())]
+            ranks[best[left] - 1, left] = self.merged(ids[best[left] - 1, left], ids[best[left], left])
+            if not len(ranks):
+                out[at, 0] = ids[0]
+                break
+        counts = (out >= 0).sum(axis=1)
+        packed = out.tobytes()
+        return [packed[a : a + n] for a, n in zip(range(0, len(packed), 4 * width), (4 * counts).tolist())]
 
     def _long(self, piece: bytes) -> np.ndarray:
         """Ids of one long piece: the same merges, by a heap of pairs over linked tokens."""
@@ -149,26 +157,56 @@ class Vocabulary:
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        ids = np.frombuffer(packed, "<u4")
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        return self.spelled[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes()
-
-    def encode(self, pieces: list[str]) -> None:
-        """Adds the packed ids of new pieces to ``self.pieces``."""
-        merged = defaultdict(list)
+        return _joined(self.spelled, self.starts, self.lengths, np.frombuffer(packed, "<u4")).tobytes()
+
+    def _pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids of distinct pieces."""
+        out, merged = {}, defaultdict(list)
         for piece in pieces:
             raw = piece.encode()
             if (own := self.ids.get(raw)) is not None:
-                self.pieces[piece] = own.to_bytes(4, "little")
+                out[piece] = own.to_bytes(4, "little")
             elif len(raw) > _LONG:
-                self.pieces[piece] = self._long(raw).astype("<u4").tobytes()
+                out[piece] = self._long(raw).astype("<u4").tobytes()
             else:
                 merged[len(raw) if len(raw) < 16 else len(raw) // 16 * 16].append((piece, raw))
         for bucket in merged.values():
             for at in range(0, len(bucket), 20_000):
                 some, raw = zip(*bucket[at : at + 20_000])
-                self.pieces.update(zip(some, self._rows(raw)))
+                out.update(zip(some, self._merged_together(raw)))
+        return out
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of whole texts; a null text has none.
+
+        No match of the pattern reaches from a sign or letter into a space. So texts are cut at
+        spaces, and what follows a space is encoded once for all its places. Texts with a blank
+        before a space are matched as a whole.
+        """
+        if not len(texts):
+            return []
+        whole = {i: t for i, t in enumerate(texts.to_pylist()) if t and _BLANK_BEFORE_SPACE(t)}
+        plain = pc.fill_null(pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts), "")
+        cut = pc.split_pattern(plain, " ")
+        bounds, words = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
+        places, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
+        heads = [whole.get(i, distinct[k]) for i, k in enumerate(places[bounds[:-1]])]
+        places[bounds[:-1]] = np.arange(len(distinct), len(distinct) + len(heads))
+
+        known = self.after_space
+        if len(known) > _KEPT:
+            known.clear()
+        new = [word for word in distinct if word not in known]
+        parts = [_SPLIT(text) for text in chain(heads, map(" ".__add__, new))]
+        ids = self._pieces(set(chain.from_iterable(parts))).__getitem__
+        packed = [ids(p[0]) if len(p) == 1 else b"".join(map(ids, p)) for p in parts]
+        known.update(zip(new, packed[len(heads) :]))
+        runs = [*map(known.__getitem__, distinct), *packed[: len(heads)]]
+
+        lengths = np.array([len(run) // 4 for run in runs])
+        out = _joined(np.frombuffer(b"".join(runs), "<u4"), np.cumsum(lengths) - lengths, lengths, places)
+        ends = np.append(0, np.cumsum(lengths[places]))[bounds]
+        return [out[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -188,15 +226,9 @@ def bpe_encoded(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, split = _vocabulary(ranks), regex.compile(PATTERN).findall
-        out = []
+        vocabulary, out = _vocabulary(ranks), []
         for a, b in cuts(texts):
-            pieces = [split(t or "") for t in texts.slice(a, b - a).to_pylist()]
-            if len(vocabulary.pieces) > _KEPT:
-                vocabulary.pieces.clear()
-            known = vocabulary.pieces
-            vocabulary.encode(list(set().union(*pieces).difference(known)))
-            out += [b"".join(map(known.__getitem__, p)) for p in pieces]
+            out += vocabulary.encode(texts.slice(a, b - a))
         return pa.array(out, pa.binary())
 
     return encode(text)

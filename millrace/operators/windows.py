@@ -2,8 +2,8 @@
 
 Windows are Spark's epoch-aligned, half-open ``[start, end)`` buckets, so a day is a UTC day.
 The operators return flat ``start``/``end`` columns. ``windowed`` works on streams (add
-``watermark`` for append mode) and tables alike. ``sliding_totals`` is the table form of a
-sliding sum: rows are first summed per slide-sized bucket, and only those buckets are spread
+``watermark`` for append mode) and tables alike. ``sliding_totals`` has a cheaper plan for
+tables: rows are first summed per slide-sized bucket, and only those buckets are spread
 over the windows that cover them, so each input row is touched once rather than once per
 window.
 """
@@ -56,14 +56,17 @@ def windowed(
 def sliding_totals(
     df: DataFrame, time_col: str, value: str, size: str, slide: str, by: Sequence[str] = (), out: str = "totalQuantity"
 ) -> DataFrame:
-    """Sum of ``value`` per sliding window of ``size`` starting every ``slide`` (table form).
+    """Sum of ``value`` per sliding window of ``size`` starting every ``slide``.
 
-    Equal to ``windowed(..., slide=slide)`` with ``F.sum``: rows are summed per slide bucket
-    first, then each bucket is added to the ``size / slide`` windows that contain it.
+    In a table, rows are summed per slide bucket first, then each bucket is added to the
+    ``size / slide`` windows that contain it. A stream in complete mode takes one aggregation
+    only, so there each row goes to all of its windows.
     """
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
+    if df.isStreaming:
+        return windowed(df, time_col, size, {out: F.sum(value)}, by=by, slide=slide)
     per_window = size_s // slide_s
     slide_us = slide_s * 1_000_000
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(slide_us)).cast("bigint")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
+from millrace.operators.records import decode_json_lines
 
-def read_json_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """JSON-lines files landing in ``path``, decoded with a declared schema (no inference)."""
-    return spark.readStream.schema(schema).json(path)
+
+def read_json_stream(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """JSON-lines files landing in ``path``, decoded like a table of lines: a line that isn't one
+    whole JSON object gives a row of NULLs, a mistyped field is NULL."""
+    return decode_json_lines(spark.readStream.text(path), schema)
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema: str, date_format: str = "MMM d yyyy") -> DataFrame:
     """Headerless CSV files landing in ``path`` with a declared schema and date pattern."""
-    return spark.readStream.schema(schema).option("dateFormat", date_format).csv(path, header=False)
+    return spark.readStream.schema(schema).option("dateFormat", date_format).csv(path, header=False, escape='"')

@@ -63,7 +63,8 @@ class Replay:
         if self._prepared:
             return
         keyed = self.table.withColumn("_replay_key", self.batch_key).where(F.col("_replay_key").isNotNull())
-        keyed.write.mode("overwrite").partitionBy("_replay_key").parquet(self.staging)
+        # Each batch's rows meet before the write: otherwise every task adds a file to every batch.
+        keyed.hint("rebalance", "_replay_key").write.mode("overwrite").partitionBy("_replay_key").parquet(self.staging)
         self._prepared = True
 
     def feed(self, key) -> None:

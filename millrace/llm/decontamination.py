@@ -8,7 +8,7 @@ values is the same one only if each old value has one new value throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.columns import bound, windows, word_array
 from millrace.llm.stored import stored
@@ -16,6 +16,7 @@ from millrace.sources.tables import read_table
 
 WINDOW, PERCENT = 5, 80
 _NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
+_PLACE, _WHOLE = ["text_key", "item_id", "occurrence"], -1
 #: Units that may follow a number.
 UNITS = (
     "mm|cm|m|km|inch|inches|feet|foot|miles?|mg|g|kg|tons?|ml|l|litres?|liters?|seconds?|minutes?|hours?|days?|weeks?"
@@ -40,25 +41,47 @@ def _hashes(text: Column) -> Column:
 
 
 def _slots(text: Column, prefix: str) -> Column:
-    """Template windows with the original words behind their placeholders."""
+    """Template windows with their places and the original words behind their placeholders."""
     marked = _marked(text)
     found = bound(
-        word_array(marked),
+        word_array(F.lower(marked)),
         lambda own: F.transform(
             windows(word_array(_template(marked)), WINDOW),
-            lambda h, i: F.struct(h.alias("window"), F.slice(own, i + 1, F.lit(WINDOW)).alias(prefix)),
+            lambda h, i: F.struct(h.alias("window"), i.alias("place"), F.slice(own, i + 1, F.lit(WINDOW)).alias(prefix)),
         ),
     )
     return F.explode(found)
 
 
+def _occurrences(met: DataFrame) -> DataFrame:
+    """Words behind placeholders for each occurrence of an item in a text, and for the whole text.
+
+    ``met`` has all pairs of equal windows. A window of the text belongs to one place of the item: that
+    whose distance most windows share, those with unchanged words twice. An occurrence goes on while the
+    item's places rise, so words put in between don't end it. ``covered`` counts its distinct windows.
+    """
+    pair = ["text_key", "item_id"]
+    aligned = Window.partitionBy(*pair, F.col("at") - F.col("place"))
+    met = met.withColumn("weight", F.sum(F.when(F.col("was") == F.col("now"), 2).otherwise(1)).over(aligned))
+    best = met.groupBy(*pair, "at").agg(F.max(F.struct("weight", "place", "window", "was", "now")).alias("m"))
+    along = Window.partitionBy(*pair).orderBy("at")
+    again = F.coalesce(F.col("m.place") <= F.lag("m.place").over(along), F.lit(False)).cast("int")
+    best = best.withColumn("again", again).withColumn("number", F.sum("again").over(along))
+    best = best.select(*pair, "m", F.explode(F.array(F.lit(_WHOLE).cast("long"), "number")).alias("occurrence"))
+    slots = F.filter(F.arrays_zip("m.was", "m.now"), lambda v: v["was"].rlike(rf"^{_NAME}|\p{{N}}"))
+    return best.groupBy(*_PLACE).agg(
+        F.count_distinct("m.window").alias("covered"), F.flatten(F.collect_list(slots)).alias("values")
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
     ``share`` is the part of the item's windows found in the document, ``changed`` the number of
-    different values behind placeholders, and ``text_key`` a hash of the document's text. Items
-    of fewer than five words, null and empty texts match nothing. Repeated rows count once. An item whose
-    changed values don't map one to one in most places is another question and left out.
+    different values behind placeholders where the fewest differ, and ``text_key`` a hash of the document's
+    text. Items of fewer than five words, null and empty texts match nothing. Repeated rows count once. An
+    item is left out as another question if its changed values map one to one in most places neither in
+    the whole document nor in any single occurrence.
     """
     items = benchmark.where("text is not null").select("item_id", F.explode(_hashes(F.col("text"))).alias("window"))
     items = stored(items.distinct(), "benchmark-windows")
@@ -74,25 +97,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = stored(pairs, "benchmark-candidates")
     texts = keyed.select("text_key", "text").join(pairs.select("text_key").distinct(), "text_key").dropDuplicates(["text_key"])
     own = pairs.select("text_key", "item_id").distinct().join(texts, "text_key")
-    own = own.select("text_key", "item_id", _slots(F.col("text"), "now").alias("d")).select("text_key", "item_id", "d.*")
-    asked = benchmark.select("item_id", _slots(F.col("text"), "was").alias("b")).select("item_id", "b.*")
-    values = own.join(asked, ["item_id", "window"]).select(
-        "text_key", "item_id", F.explode(F.arrays_zip("was", "now")).alias("v")
+    own = own.select("text_key", "item_id", _slots(F.col("text"), "now").alias("d")).select(
+        "text_key", "item_id", "d.window", "d.now", F.col("d.place").alias("at")
     )
-    slot = F.col("v.was").rlike(rf"^{_NAME}|\p{{N}}")
-    values = values.where(slot).select("text_key", "item_id", F.lower("v.was").alias("was"), F.lower("v.now").alias("now"))
-    values = values.groupBy("text_key", "item_id", "was", "now").agg(F.count("*").alias("n"))
-    values = values.groupBy("text_key", "item_id", "was").agg(
+    asked = benchmark.select("item_id", _slots(F.col("text"), "was").alias("b")).select("item_id", "b.*")
+    places = _occurrences(own.join(asked, ["item_id", "window"])).join(sizes.withColumnRenamed("n", "size"), "item_id")
+    values = places.select(*_PLACE, "covered", "size", F.explode_outer("values").alias("v"))
+    values = values.groupBy(*_PLACE, "covered", "size", "v.was", "v.now").agg(F.count("*").alias("n"))
+    values = values.groupBy(*_PLACE, "covered", "size", "was").agg(
         F.max("n").alias("main"), F.sum("n").alias("n"), F.max(F.struct("n", "now"))["now"].alias("now")
     )
-    slots = values.groupBy("text_key", "item_id").agg(
+    same = values.groupBy(*_PLACE, "covered", "size").agg(
         F.sum("main").alias("main"), F.sum("n").alias("n"), F.count_if(F.col("was") != F.col("now")).alias("changed")
     )
-    return (
-        pairs.join(slots, ["text_key", "item_id"], "left")
-        .where("n is null or 2 * main >= n")
-        .select("doc_id", "item_id", "share", F.coalesce("changed", F.lit(0)).alias("changed"), "text_key")
-    )
+    same = same.where(f"2 * main >= n and (occurrence = {_WHOLE} or 100 * covered >= {PERCENT} * size)")
+    same = same.groupBy("text_key", "item_id").agg(F.min("changed").alias("changed"))
+    return pairs.join(same, ["text_key", "item_id"]).select("doc_id", "item_id", "share", "changed", "text_key")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps all documents and masks credentials that a single source holds."""
+    """Keeps all documents and masks credentials that aren't widely copied examples."""
     return secret_scan.redacted(docs)
 
 

@@ -1,8 +1,9 @@
 """Credentials in texts, told apart by how widely each value is copied.
 
 Pattern matches give candidates. Their hashes are counted over the whole corpus by distinct source:
-an example key from a manual turns up in many places, a live one with its owner only. Random-looking
-words without any telling name around them count as secrets only if one source alone has them.
+an example key from a manual turns up in many places, a live one with its owner and a few others.
+Copies of one text count for one source, however many have them. Random-looking words without any
+telling name around them count as secrets only if they aren't such examples.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ KINDS = {
     "random": (r"\b(?=[A-Za-z_-]*[0-9])(?=[0-9a-z_-]*[A-Z])(?=[0-9A-Z_-]*[a-z])[A-Za-z0-9_-]{24,}", 0, 24),
 }
 #: A value found in more sources than this is an example that people copy.
-OWNERS = 1
+OWNERS = 9
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -61,8 +62,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Secrets of each document (doc_id, text, source) as ``named`` and ``random`` spans.
 
     A span has kind, start, end (code points, end exclusive), a hash of its value and ``sources``, the
-    number of sources that hold the value anywhere in the corpus. ``named`` has every match of the
-    three telling patterns; ``random`` only values that a single source holds, apart from named ones.
+    number of sources that hold the value anywhere in the corpus, where texts that differ at most in
+    case and blanks count for the first of their sources. ``named`` has every match of the three telling
+    patterns; ``random`` only values that aren't widely copied, apart from named ones.
     ``text_key`` is a hash of the text. Null and empty texts have no spans. Rows without a source count
     as one source. Repeated rows give repeated results.
     """
@@ -72,13 +74,15 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             "doc_id",
             F.xxhash64(text, F.length(text)).alias("text_key"),
             F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+            F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")))).alias("copy"),
             F.concat(*(_matches(text, kind) for kind in KINDS)).alias("spans"),
             F.monotonically_increasing_id().alias("row"),
         ),
         "secret-candidates",
     )
-    each = scanned.select("row", "source", F.explode("spans").alias("s"))
-    owners = each.groupBy(F.col("s.value").alias("value"), "source").agg(F.lit(1).alias("one"))
+    each = scanned.select("row", "source", "copy", F.explode("spans").alias("s"))
+    owners = each.groupBy(F.col("s.value").alias("value"), "copy").agg(F.min("source").alias("source"))
+    owners = owners.groupBy("value", "source").agg(F.lit(1).alias("one"))
     owners = owners.groupBy("value").agg(F.count("*").alias("sources"))
     known = each.withColumn("value", F.col("s.value")).join(owners, "value")
     found = known.groupBy("row").agg(
@@ -113,7 +117,7 @@ def _listed(spans: Column) -> Column:
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret that a single source holds replaced by ``[secret]``.
+    """``docs`` with every secret that isn't widely copied replaced by ``[secret]``.
 
     Widely copied examples stay. All rows and columns stay as well, and ``n_chars`` follows the text
     where there is such a column.

@@ -215,6 +215,10 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> list[bytes]:
+    return [ids for a, b in cuts(texts) for ids in vocabulary.encode(texts.slice(a, b - a))]
+
+
 def bpe_encoded(text: Column, rank_file: str) -> Column:
     """Packed token ids of a text; a null or empty text has none.
 
@@ -226,14 +230,30 @@ def bpe_encoded(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, out = _vocabulary(ranks), []
-        for a, b in cuts(texts):
-            out += vocabulary.encode(texts.slice(a, b - a))
-        return pa.array(out, pa.binary())
+        return pa.array(_encoded(_vocabulary(ranks), texts), pa.binary())
 
     return encode(text)
 
 
+def bpe_round_trip(text: Column, rank_file: str) -> Column:
+    """A text's packed token ids, and the bytes that they decode to, as ``ids`` and ``decoded``.
+
+    Spark repeats an expression that another one builds on. So decoding the result of
+    ``bpe_encoded`` in the same query would encode every text twice; this does it once.
+    """
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(ranks)
+        ids = _encoded(vocabulary, texts)
+        columns = [pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return both(text)
+
+
 def bpe_decoded(ids: Column, rank_file: str) -> Column:
     """The bytes that packed token ids stand for; null ids give null."""
     with open(rank_file, "rb") as file:
@@ -250,9 +270,8 @@ def bpe_decoded(ids: Column, rank_file: str) -> Column:
 def token_round_trip(spark: SparkSession, tables: str, rank_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     rank_file = rank_file or default_rank_file()
-    docs = read_table(spark, tables, "documents").select("doc_id", bpe_encoded(F.col("text"), rank_file).alias("ids"))
-    docs = docs.select("doc_id", "ids", bpe_decoded(F.col("ids"), rank_file).alias("decoded"))
-    return docs.select(
+    docs = read_table(spark, tables, "documents").select("doc_id", bpe_round_trip(F.col("text"), rank_file).alias("trip"))
+    return docs.select("doc_id", "trip.*").select(
         "doc_id",
         F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -23,7 +23,7 @@ KINDS = {
     ),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "random": (r"\b(?=[A-Za-z_-]*[0-9])(?=[0-9a-z_-]*[A-Z])(?=[0-9A-Z_-]*[a-z])[A-Za-z0-9_-]{24,}", 0, 24),
+    "random": (r"[A-Za-z0-9_-]{24,}", 0, 24),
 }
 #: A value found in more sources than this is an example that people copy.
 OWNERS = 9
@@ -45,9 +45,11 @@ def _matches(text: Column, kind: str) -> Column:
             begin = done["at"] + x["gap"]
             end = begin + F.coalesce(x["size"], F.lit(0))
             span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), F.xxhash64(x["value"]).alias("value"))
-            long_enough = F.coalesce(F.length(x["value"]) >= least, F.lit(False))
+            fits = F.coalesce(F.length(x["value"]) >= least, F.lit(False))
+            if kind == "random":
+                fits = fits & x["value"].rlike("[0-9]") & x["value"].rlike("[A-Z]") & x["value"].rlike("[a-z]")
             return F.struct(
-                end.alias("at"), F.when(long_enough, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans")
+                end.alias("at"), F.when(fits, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans")
             )
 
         return F.aggregate(rows, start, step, lambda done: done["spans"])
@@ -125,7 +127,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     spans = secret_spans(docs).where("named is not null")
     live = F.filter(F.concat("named", "random"), lambda s: s["sources"] <= OWNERS)
     spans = stored(
-        spans.select("text_key", F.sort_array(live).alias("live_spans")).where("size(live_spans) > 0").dropDuplicates(["text_key"]),
+        spans.select("text_key", F.sort_array(live).alias("_secret_spans")).where("size(_secret_spans) > 0").dropDuplicates(["text_key"]),
         "secret-spans",
     )
 
@@ -139,17 +141,17 @@ def redacted(docs: DataFrame) -> DataFrame:
         )
 
     clean = F.aggregate(
-        "live_spans",
+        "_secret_spans",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         step,
         lambda done: F.concat(done["out"], F.col("text").substr(done["at"] + 1, F.length("text"))),
     )
     key = F.xxhash64(F.coalesce("text", F.lit("")), F.length(F.coalesce("text", F.lit(""))))
-    joined = docs.join(spans, key == spans["text_key"], "left")
-    text = F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(clean)
+    joined = docs.withColumn("_secret_text", key).join(spans.withColumnRenamed("text_key", "_secret_text"), "_secret_text", "left")
+    text = F.when(F.col("_secret_spans").isNull(), F.col("text")).otherwise(clean)
     joined = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("live_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+        joined = joined.withColumn("n_chars", F.when(F.col("_secret_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)
 
 

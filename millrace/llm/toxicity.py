@@ -43,20 +43,25 @@ def _features(found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, toxic = [], []
+    # Features of all texts stay here, so they are kept as 32-bit numbers in one copy.
+    parts, toxic, texts = [], [], np.zeros(1 << BITS, np.int64)
     for batch in batches:
         for part in slices(batch):
             text, feature = _features(words(part.column("text"), letters=True))
             both = distinct(text << BITS | feature)
-            rows += np.split((both & ((1 << BITS) - 1)).astype(np.int32), np.searchsorted(both >> BITS, np.arange(1, part.num_rows)))
+            ends = np.searchsorted(both >> BITS, np.arange(1, part.num_rows + 1))
+            parts.append(((both & ((1 << BITS) - 1)).astype(np.int32), ends))
+            texts += np.bincount(parts[-1][0], minlength=1 << BITS)
             toxic += part.column("toxic").to_pylist()
-    of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    every = np.concatenate([*rows, np.empty(0, np.int32)])
-    common = np.flatnonzero(np.bincount(every, minlength=1 << BITS) >= LEAST_TEXTS)
-    number = np.full(1 << BITS, -1)
+    common = np.flatnonzero(texts >= LEAST_TEXTS)
+    number = np.full(1 << BITS, -1, np.int32)
     number[common] = np.arange(len(common))
-    place = number[every]
-    rows = np.split(place[place >= 0], np.searchsorted(of[place >= 0], np.arange(1, len(rows))))
+    rows = []
+    while parts:
+        feature, ends = parts.pop(0)
+        place = number[feature]
+        known = np.append(0, np.cumsum(place >= 0))
+        rows += np.split(place[place >= 0], known[ends[:-1]])
     # The last weight is the bias: a feature of every text, which the L1 term spares.
     z, n, limit = np.zeros(len(common) + 1), np.zeros(len(common) + 1), np.full(len(common) + 1, L1)
     limit[-1] = 0
@@ -90,6 +95,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     labels = F.broadcast(labels.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {int(share * 1_000_000)}")))
     texts = docs.select("doc_id", "text").join(labels, "doc_id").orderBy("doc_id").select("text", "toxic")
     found = texts.coalesce(1).mapInArrow(_fit, "feature long, weight double").toPandas().sort_values("feature")
+    if found.empty:
+        return Model(np.empty(0, np.int64), np.empty(0), 0.0)
     return Model(found.feature.to_numpy()[:-1], found.weight.to_numpy()[:-1], float(found.weight.iloc[-1]))
 
 

@@ -20,8 +20,8 @@ from millrace.sources.tables import read_table
 from millrace.workspace import run_dir
 
 _BREAK = "\r\n"
-#: Keeps an archive file small enough to be read as one value.
-RECORDS_PER_FILE = 4_000
+#: A file is read as one value, so it holds few records, and a large payload has a file of its own.
+RECORDS_PER_FILE, LARGE_BYTES = 4_000, 1 << 18
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -36,12 +36,12 @@ def payload_digest(html: pa.Array) -> pa.Array:
 
 
 def resolved_revisits(headers: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of headers (page_id, bytes, digest) whose payload an earlier page has."""
+    """(page_id, digest, refers_to) of headers (page_id, bytes, digest) whose payload an earlier page has."""
     firsts = headers.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
         F.min("page_id").alias("refers_to"), F.count("*").alias("n")
     )
     met = headers.where(F.col("bytes") >= least_bytes).join(firsts.where("n > 1"), "digest")
-    return met.where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return met.where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _record() -> Column:
@@ -72,17 +72,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of ``least_bytes`` or more the least page_id gets the response
     record. A null html is an empty payload; a null url leaves its field out. A page without page_id
-    always gets a response record.
+    always gets a response record. Rows that share a page_id are pages of their own: each different
+    payload is stored, and repeated rows give repeated records.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html")).withColumn("bytes", F.octet_length("html"))
     headers = stored(pages.select("page_id", "bytes", payload_digest("html").alias("digest")), "archive-headers")
     # Read back with its true size, so pages are shuffled only if there are many revisits.
     revisits = stored(resolved_revisits(headers, least_bytes), "archive-revisits")
-    records = pages.join(revisits, "page_id", "left").withColumn("digest", payload_digest("html"))
-    records.select(_record().alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(
-        folder, lineSep=_BREAK * 2
-    )
+    records = pages.withColumn("digest", payload_digest("html")).join(revisits, ["page_id", "digest"], "left")
+    large = F.col("bytes") > LARGE_BYTES
+    sizes = [(~large, RECORDS_PER_FILE)] + ([(large, 1)] if headers.where(large).take(1) else [])
+    for size, most in sizes:
+        some = records.where(size).select(_record().alias("value"))
+        some.write.mode("append").option("maxRecordsPerFile", most).text(folder, lineSep=_BREAK * 2)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

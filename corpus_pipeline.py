@@ -20,10 +20,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group, and rows that have no doc_id."""
-    found = near_duplicates.near_duplicate_components(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(stored(found, "near-duplicates"), "doc_id", "left_anti")
-    return kept.select(*docs.columns)
+    """Keeps one row of each near-duplicate group, whatever doc_id its rows have."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    found = near_duplicates.near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    dropped = stored(found.where("not kept").select(F.col("doc_id").alias("row")), "near-duplicates")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

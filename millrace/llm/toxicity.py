@@ -24,6 +24,8 @@ RATE, SMOOTH, L1, L2, PASSES = 1.0, 1.0, 6.0, 1.0, 4
 #: Features of fewer labelled texts than this are not learned.
 LEAST_TEXTS = 3
 TOXIC = 0.7
+#: Text whose features are made at once; they take some forty times its size.
+_TEXT_BYTES = 1 << 20
 
 
 class Model(NamedTuple):
@@ -46,7 +48,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Features of all texts stay here, so they are kept as 32-bit numbers in one copy.
     parts, toxic, texts = [], [], np.zeros(1 << BITS, np.int64)
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=_TEXT_BYTES):
             text, feature = _features(words(part.column("text"), letters=True))
             both = distinct(text << BITS | feature)
             ends = np.searchsorted(both >> BITS, np.arange(1, part.num_rows + 1))
@@ -108,7 +110,7 @@ def toxicity(text: Column, model: Model) -> Column:
         table = np.zeros(1 << BITS)
         table[model.features] = model.weights
         out = np.empty(len(texts))
-        for a, b in cuts(texts):
+        for a, b in cuts(texts, _TEXT_BYTES):
             at, feature = _features(words(texts.slice(a, b - a), letters=True))
             used = table[feature] != 0
             both = distinct(at[used] << BITS | feature[used])

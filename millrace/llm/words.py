@@ -54,9 +54,9 @@ def cuts(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
         yield from zip(bounds, bounds[1:])
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch of texts, cut by ``cuts``."""
-    for a, b in cuts(batch.column(column)):
+    for a, b in cuts(batch.column(column), limit):
         yield batch.slice(a, b - a)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 # An optional sign, then digits with at most one decimal point and at least one digit.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+FLOAT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,3 +41,10 @@ def strict_integer(c: Column | str, dtype: T.DataType | str = "int") -> Column:
     """An optionally signed decimal integer that fits ``dtype``; NULL otherwise."""
     text = _col(c)
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
+
+
+def float_number(c: Column | str) -> Column:
+    """A decimal number, with an exponent or without, as a double; spaces around it are ignored and
+    anything else is NULL."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(FLOAT_TEXT), text.try_cast(T.DoubleType()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.json import conformed_fields, decode_json_frame, parse_fields, typed_rows
-from millrace.functions.numbers import strict_integer
+from millrace.functions.numbers import float_number, strict_integer
 from millrace.functions.text import token, tokens
 
 # Declared record types.
@@ -126,17 +126,25 @@ def decode_bands(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
     return decode_json_lines(lines, schema, keep=tuple(meta))
 
 
+def decode_csv_lines(lines: DataFrame, schema: str, date_format: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the declared fields of headerless CSV lines. Quoted fields lose their quotes,
+    spaces are kept, extra fields are ignored, a field that does not parse is NULL, and empty lines
+    give no row."""
+    fields = T.StructType.fromDDL(schema).fields
+    # Spark's own double also takes text such as '5d' or '0x1p3', so numbers are read as text first.
+    types = ("string" if isinstance(f.dataType, T.DoubleType) else f.dataType.simpleString() for f in fields)
+    text = ", ".join(f"{f.name} {kind}" for f, kind in zip(fields, types))
+    parsed = F.from_csv(F.col("value"), text, {"dateFormat": date_format, "mode": "PERMISSIVE", "escape": '"'})
+    typed = [
+        (float_number(F.col("_r")[f.name]) if isinstance(f.dataType, T.DoubleType) else F.col("_r")[f.name]).alias(f.name)
+        for f in fields
+    ]
+    return lines.filter(F.col("value") != "").select(*keep, parsed.alias("_r")).select(*keep, *typed)
+
+
 def decode_quotes(lines: DataFrame) -> DataFrame:
-    """Headerless CSV price lines: company, ``MMM d yyyy`` date, value. Quoted fields lose
-    their quotes, spaces are kept, extra fields are ignored, a field that does not parse is
-    NULL, and empty lines give no row."""
-    meta = [c for c in ("file",) if c in lines.columns]
-    parsed = F.from_csv(F.col("value"), QUOTE_SCHEMA, {"dateFormat": QUOTE_DATE_FORMAT, "mode": "PERMISSIVE", "escape": '"'})
-    return (
-        lines.filter(F.col("value") != "")
-        .select(*meta, parsed.alias("_r"))
-        .select(*meta, "_r.company", "_r.date", "_r.value")
-    )
+    """Headerless CSV price lines: company, ``MMM d yyyy`` date, value (see ``decode_csv_lines``)."""
+    return decode_csv_lines(lines, QUOTE_SCHEMA, QUOTE_DATE_FORMAT, tuple(c for c in ("file",) if c in lines.columns))
 
 
 def infer_json_schema(lines: DataFrame, value: str = "value", required: str | None = None) -> T.StructType:

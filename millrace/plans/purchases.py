@@ -65,7 +65,8 @@ def _arrival_date(records: DataFrame) -> DataFrame:
 
 
 def _replay(spark: SparkSession, sf_dir: str, run: str) -> Replay:
-    return Replay.by_day(spark, _records(spark, sf_dir), run, "timestamp")
+    records = _records(spark, sf_dir).select("partition", "offset", "timestamp", "value")
+    return Replay.by_day(spark, records, run, "timestamp")
 
 
 # ---- decoding and validation -------------------------------------------------------------
@@ -112,7 +113,7 @@ VALID_SCHEMA = (
     "partition int, offset bigint, arrival timestamp, id string, time timestamp, item string, quantity int, "
     "event_date date"
 )
-PURCHASE_COLUMNS_SCHEMA = "id string, time timestamp, item string, quantity int"
+LANDED_SCHEMA = "partition int, offset bigint, arrival_date date"
 
 
 def ingest_stream(records: DataFrame) -> DataFrame:
@@ -137,21 +138,21 @@ class IngestSink(RoutedSink):
             ["partition", "offset", "arrival", "raw", "reason"],
         )
         self.valid, self.quarantine = self.good, self.bad
+        self.landed = BatchFolders(f"{root}/landed", partition_by=("arrival_date",))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes each (partition, offset) once. Copies of a record share their arrival time, so
-        only what earlier batches landed in this batch's arrival range is looked at."""
+        """Writes each (partition, offset) once. Copies of a record share their arrival time, so of
+        the landed records' keys only the folders of this batch's arrival dates are read."""
         spark, keys = batch.sparkSession, ["partition", "offset"]
-        batch.persist()
+        batch = batch.withColumn("arrival_date", utc_date(F.col("arrival"))).persist()
         try:
-            first, last = batch.agg(F.min("arrival"), F.max("arrival")).first()
-            tables = ((self.valid, VALID_SCHEMA), (self.quarantine, QUARANTINE_SCHEMA))
-            landed = [
-                table.read(spark, schema).where((F.col("batch_id") < batch_id) & F.col("arrival").between(first, last)).select(keys)
-                for table, schema in tables
-            ]
-            fresh = batch.dropDuplicates(keys).join(landed[0].union(landed[1]), keys, "left_anti")
+            first, last = batch.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+            before = self.landed.read(spark, LANDED_SCHEMA)
+            before = before.where((F.col("batch_id") < batch_id) & F.col("arrival_date").between(first, last))
+            fresh = batch.dropDuplicates(keys).join(before.select(keys), keys, "left_anti")
             super().write(fresh, batch_id)
+            # Last, so that its keys are in the tables by then; a batch that broke off before is written again.
+            self.landed.write(batch.select(*keys, "arrival_date").distinct(), batch_id)
         finally:
             batch.unpersist()
 
@@ -173,29 +174,53 @@ def purchase_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- de-duplication ----------------------------------------------------------------------
 
 
+FIRST_RECORD = "struct<timestamp:timestamp,partition:int,offset:bigint,time:timestamp,item:string,quantity:int>"
+
+
+def earliest_record(purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per id (and ``by``), the purchase of its earliest record by timestamp, partition and offset, as
+    ``first`` with these three in front."""
+    record = F.struct("timestamp", "partition", "offset", "time", "item", "quantity")
+    first = F.min_by(record, F.struct("timestamp", "partition", "offset"))
+    return purchases.where(F.col("id").isNotNull()).groupBy("id", *by).agg(first.alias("first"))
+
+
+class FirstRecords(BatchFolders):
+    """The earliest record of every purchase id, landed by micro-batches."""
+
+    SCHEMA = f"id string, first {FIRST_RECORD}"
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per id. An id may have landed again, from another day or a lagging partition; its
+        earliest record counts."""
+        landed = self.read(spark, self.SCHEMA).groupBy("id").agg(F.min_by("first", F.struct("first.timestamp", "first.partition", "first.offset")).alias("first"))
+        return landed.select("id", "first.time", "first.item", "first.quantity")
+
+
 def dedup_by_id(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per purchase id; the first record seen wins, and an id's state is kept until
-    the arrival watermark passes it by ``delay``."""
-    decoded = decode_purchases(records, keep=("timestamp",)).where(F.col("id").isNotNull())
-    return decoded.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["id"])
+    """Per purchase id and UTC day of arrival, the earliest record so far. A day's state is dropped once
+    the arrival watermark passes its end by ``delay``."""
+    decoded = decode_purchases(records, keep=("timestamp", "partition", "offset")).withWatermark("timestamp", delay)
+    return earliest_record(decoded, (F.window("timestamp", DAY),)).select("id", "first")
+
+
+def start_dedup(records: DataFrame, table: FirstRecords, checkpoint: str) -> StreamingQuery:
+    """Keep ``table`` up to date with a purchase record stream."""
+    return foreach_batch_sink(dedup_by_id(records), table.write, checkpoint, "update").start()
 
 
 def purchase_dedup_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases after streaming de-duplication of the whole topic."""
     run = run_dir(spark, "purchase_dedup_by_id")
-    out = f"{run}/out"
-    drive_replay(
-        _replay(spark, sf_dir, run),
-        lambda s: parquet_sink(dedup_by_id(s).select("id", "time", "item", "quantity"), out, f"{run}/checkpoint").start(),
-    )
-    return spark.read.schema(PURCHASE_COLUMNS_SCHEMA).parquet(out)
+    table = FirstRecords(f"{run}/table")
+    drive_replay(_replay(spark, sf_dir, run), lambda s: start_dedup(s, table, f"{run}/checkpoint"))
+    return table.current(spark)
 
 
 def first_record_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Table form: each id's earliest record by timestamp, partition and offset."""
-    decoded = _purchases(spark, sf_dir, keep=("timestamp", "partition", "offset")).where(F.col("id").isNotNull())
-    first = F.min_by(F.struct("time", "item", "quantity"), F.struct("timestamp", "partition", "offset"))
-    return decoded.groupBy("id").agg(first.alias("_r")).select("id", "_r.*")
+    found = earliest_record(_purchases(spark, sf_dir, keep=("timestamp", "partition", "offset")))
+    return found.select("id", "first.time", "first.item", "first.quantity")
 
 
 # ---- windows -----------------------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from millrace.operators.records import decode_json_lines
+from millrace.operators.records import decode_csv_lines, decode_json_lines
 
 
 def read_json_stream(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -14,5 +14,6 @@ def read_json_stream(spark: SparkSession, path: str, schema: str | T.StructType)
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema: str, date_format: str = "MMM d yyyy") -> DataFrame:
-    """Headerless CSV files landing in ``path`` with a declared schema and date pattern."""
-    return spark.readStream.schema(schema).option("dateFormat", date_format).csv(path, header=False, escape='"')
+    """Headerless CSV files landing in ``path``, decoded like a table of lines with a declared schema and
+    date pattern."""
+    return decode_csv_lines(spark.readStream.text(path), schema, date_format)

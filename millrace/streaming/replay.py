@@ -6,13 +6,14 @@ on how rows are grouped into micro-batches, so a faithful run must hand the quer
 recorded batch per trigger. ``Replay`` lands every batch in a staging folder of its own with
 one partitioned write, then publishes one batch at a time with a single folder rename, so the
 file source sees a batch whole or not at all. The query itself is an ordinary file-source
-stream over the landing folder; publishing a batch is a metadata operation.
+stream over the landing folder; publishing a batch is a metadata operation. Only the table's own
+columns are staged, so pass a table of those that the query reads; ``close`` removes the copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Replay:
     def __init__(self, spark: SparkSession, table: DataFrame, root: str, batch_key: Column):
         self.spark = spark
         self.table = table
-        self.root = root.rstrip("/")
+        self.root = f"{root.rstrip('/')}/replay-{uuid4().hex}"
         self.batch_key = batch_key
         self._prepared = False
 
@@ -72,6 +73,16 @@ class Replay:
         self.prepare()
         self._rename(f"{self.staging}/_replay_key={_key_text(key)}", f"{self.landing}/batch-{_key_text(key)}")
 
+    def publish(self, rows: DataFrame, name: str) -> None:
+        """Publish further rows of the table's columns as a batch of their own."""
+        rows.select(*self.table.columns).write.parquet(f"{self.root}/{name}")
+        self._rename(f"{self.root}/{name}", f"{self.landing}/{name}")
+
+    def close(self) -> None:
+        """Remove the staged copy, which this replay made in a new folder of its own."""
+        fs, folder = self._fs_for(self.root)
+        fs.delete(folder, True)
+
     def _fs_for(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

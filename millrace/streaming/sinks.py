@@ -32,9 +32,13 @@ class BatchFolders:
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches' rows, with ``batch_id``; an empty table of ``schema`` when no batch
         was written. A batch that can't be read is an error."""
-        if schema is not None and not self._folders(spark, "batch_id="):
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        reader = spark.read.option("basePath", self.path)
+        if schema is not None:
+            schema = f"{schema}, batch_id bigint"
+            if not self._folders(spark, "batch_id="):
+                return spark.createDataFrame([], schema)
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.path}/batch_id=*")
 
     def _folders(self, spark: SparkSession, prefix: str) -> list[int]:
         """Numbers of the committed folders ``<prefix><number>``, in order."""
@@ -71,18 +75,44 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a stream-stream join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# Without it, state is only cleaned up by the next batch that has input.
+CLEAN_UP_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+ROWS_PER_STATE_PART = 100_000
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start stateful queries with ``n`` state partitions (default: the cluster's core
-    count). A streaming query fixes its state partitioning at its first start and keeps it
-    in the checkpoint, so this is sized for the state, not inherited from batch settings."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+def state_settings(spark: SparkSession, partitions: int | None = None, clean_up_batches: bool = True):
+    """Start stateful queries with state on local disk and ``partitions`` state partitions.
+
+    State lives in RocksDB, so it may outgrow the executors' heap, and each batch checkpoints only its
+    changes. A streaming query fixes its state partitioning at its first start and keeps it in
+    the checkpoint, so the number (default: the cluster's core count) is sized for the state,
+    not inherited from batch settings."""
+    settings = STATE_STORE | {
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+        CLEAN_UP_BATCHES: str(clean_up_batches).lower(),
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _state_parts(replays: list) -> int:
+    """A state partition costs some time in every batch, so small feeds get fewer than there are cores."""
+    rows = sum(replay.table.count() for replay in replays)
+    return min(replays[0].spark.sparkContext.defaultParallelism, max(2, rows // ROWS_PER_STATE_PART))
 
 
 def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_every: int | None = None,
@@ -95,7 +125,7 @@ def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_e
     """
     keys = replay.batches()
     stream = replay.stream()
-    with state_partitions(replay.spark):
+    with state_settings(replay.spark, _state_parts([replay])):
         query = start(stream)
         try:
             for i, key in enumerate(keys, start=1):
@@ -108,26 +138,41 @@ def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_e
                     query = start(stream)
         finally:
             query.stop()
+            replay.close()
     if after_batch is not None:
         after_batch(query, None)
 
 
-def drive_replays(replays: list, start: Callable[[list[DataFrame]], StreamingQuery]) -> None:
+def drive_replays(replays: list, start: Callable[[list[DataFrame]], StreamingQuery],
+                  closing: list[DataFrame] | None = None, restart_every: int | None = None) -> None:
     """Run one query over several replayed feeds that share batch numbering: in each round,
-    every feed that recorded that batch publishes it, then the query catches up."""
+    every feed that recorded that batch publishes it, then the query catches up.
+
+    ``closing`` gives each feed last rows, whose late event times move the watermark past all recorded
+    rows. They come twice, as the second batch is the first to see that watermark; then no batch
+    has to be followed by one for cleaning up. ``restart_every`` is that of ``drive_replay``."""
     per_feed = [set(r.batches()) for r in replays]
     keys = sorted(set().union(*per_feed))
     streams = [r.stream() for r in replays]
-    with state_partitions(replays[0].spark):
+    with state_settings(replays[0].spark, _state_parts(replays), clean_up_batches=not closing):
         query = start(streams)
         try:
-            for key in keys:
+            for i, key in enumerate(keys, start=1):
                 for replay, have in zip(replays, per_feed):
                     if key in have:
                         replay.feed(key)
                 query.processAllAvailable()
+                if restart_every and i % restart_every == 0:
+                    query.stop()
+                    query = start(streams)
+            for name in ("closing-1", "closing-2") if closing and keys else ():
+                for replay, rows in zip(replays, closing):
+                    replay.publish(rows, name)
+                query.processAllAvailable()
         finally:
             query.stop()
+            for replay in replays:
+                replay.close()
 
 
 class UpsertTable(BatchFolders):

@@ -21,9 +21,9 @@ def test_json_folder_takes_whole_objects_only(spark, tmp_path):
 
 
 def test_csv_folder_removes_doubled_quotes(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('"A ""x""",Feb 3 2001,7.5\n')
+    (tmp_path / "a.csv").write_text('"A ""x""",Feb 3 2001,7.5\nB,2001-02-03,5d\n\nC, Feb 3 2001,0x1p3,more\n')
     stream = read_csv_stream(spark, str(tmp_path), "name string, day date, price double")
-    assert [(r.name, str(r.day), r.price) for r in _final(stream, "csv_folder", "append").collect()] == [('A "x"', "2001-02-03", 7.5)]
+    assert [(r.name, str(r.day), r.price) for r in _final(stream, "csv_folder", "append").collect()] == [('A "x"', "2001-02-03", 7.5), ("B", "None", None), ("C", "None", None)]
 
 
 def test_sliding_totals_of_a_stream_in_complete_mode(spark, tmp_path):

@@ -11,6 +11,8 @@ Micro-batches follow arrival: a replay hands the query one UTC arrival date per
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,8 @@ from millrace.streaming.progress import ObservedBatches
 from millrace.streaming.replay import Replay
 from millrace.streaming.sinks import (
     BatchFolders,
+    DatedTable,
     RoutedSink,
-    UpsertTable,
     drive_replay,
     foreach_batch_sink,
     parquet_sink,
@@ -213,7 +215,7 @@ def purchase_dedup_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases after streaming de-duplication of the whole topic."""
     run = run_dir(spark, "purchase_dedup_by_id")
     table = FirstRecords(f"{run}/table")
-    drive_replay(_replay(spark, sf_dir, run), lambda s: start_dedup(s, table, f"{run}/checkpoint"))
+    drive_replay(_replay(spark, sf_dir, run), lambda s: start_dedup(s, table, f"{run}/checkpoint"), clean_up_batches=False)
     return table.current(spark)
 
 
@@ -379,15 +381,75 @@ def item_daily_totals_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-day, per-item table after merging every micro-batch's changed totals into
     it, restarted from the checkpoint midway."""
     run = run_dir(spark, "item_daily_totals_upsert")
-    table = UpsertTable(f"{run}/table", ("event_date", "item"), compact_every=10)
+    schema = "event_date date, item string, totalQuantity bigint, records bigint"
+    table = DatedTable(f"{run}/table", "event_date", ("event_date", "item"), schema)
     drive_replay(
         _replay(spark, sf_dir, run),
-        lambda s: foreach_batch_sink(day_item_totals(s), table.write, f"{run}/checkpoint", "update").start(),
+        lambda s: foreach_batch_sink(day_item_totals(s), table.upsert, f"{run}/checkpoint", "update").start(),
         restart_every=12,
     )
-    return table.current(spark, "event_date date, item string, totalQuantity bigint, records bigint").select(
-        "event_date", "item", "totalQuantity", "records"
+    return table.current(spark).select("event_date", "item", "totalQuantity", "records")
+
+
+class SlidingTable:
+    """Quantity per item and 24 hours, windows starting every hour, kept up to date by micro-batches.
+
+    Sums per hour are kept between batches. A batch brings the hours that it changed, and only windows of
+    the dates from which a window reaches such an hour are added up again.
+    """
+
+    def __init__(self, root: str):
+        self.hours = DatedTable(f"{root}/hours", "date", ("hour", "item"), "hour timestamp, item string, quantity bigint, date date")
+        self.windows = DatedTable(
+            f"{root}/windows", "date", ("start", "item"), "start timestamp, end timestamp, item string, totalQuantity bigint, date date"
+        )
+
+    def write(self, changed_hours: DataFrame, batch_id: int) -> None:
+        spark, day = changed_hours.sparkSession, dt.timedelta(days=1)
+        dates = self.hours.upsert(changed_hours.withColumn("date", utc_date(F.col("hour"))), batch_id)
+        starts = sorted({d - back for d in dates for back in (day, 0 * day)})
+        hours = self.hours.current(spark, batch_id + 1, sorted({d + on for d in starts for on in (0 * day, day)}))
+        totals = sliding_totals(hours, "hour", "quantity", DAY, HOUR, by=["item"]).withColumn("date", utc_date(F.col("start")))
+        self.windows.write(totals.where(F.col("date").isin(starts)), batch_id)
+
+
+def start_sliding_totals(records: DataFrame, table: SlidingTable, checkpoint: str) -> StreamingQuery:
+    """Keep ``table`` up to date with a purchase record stream."""
+    purchases = decode_purchases(records, keep=()).where(F.col("time").isNotNull())
+    hours = windowed(purchases, "time", HOUR, {"quantity": F.sum("quantity")}, by=["item"])
+    return foreach_batch_sink(hours.select(F.col("start").alias("hour"), "item", "quantity"), table.write, checkpoint, "update").start()
+
+
+def item_sliding_totals_live(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quantity per item and sliding 24 hours, as the continuously kept table has it in the end."""
+    run = run_dir(spark, "item_sliding_totals_live")
+    table = SlidingTable(f"{run}/table")
+    drive_replay(_replay(spark, sf_dir, run), lambda s: start_sliding_totals(s, table, f"{run}/checkpoint"), restart_every=12)
+    return table.windows.current(spark).select("start", "end", "item", "totalQuantity")
+
+
+def daily_best_sellers(records: DataFrame) -> DataFrame:
+    """The best-selling item of every UTC day, emitted when a one-hour watermark closes the day.
+
+    Two aggregations follow one another in one append-mode query: totals per day and item, then the
+    greatest total of each day; ties go to the item first in code-point order.
+    """
+    purchases = decode_purchases(records, keep=()).where(F.col("time").isNotNull() & F.col("item").isNotNull())
+    totals = purchases.withWatermark("time", LATE_DELAY).groupBy(F.window("time", DAY), "item").agg(F.sum("quantity").alias("total"))
+    best = F.min(F.when(F.col("total").isNotNull(), F.struct((-F.col("total")).alias("neg"), "item"))).alias("best")
+    # The window of a window: the same day, with the watermark that the second aggregation needs.
+    days = totals.groupBy(F.window(F.window_time("window"), DAY).alias("day")).agg(best).where(F.col("best").isNotNull())
+    return days.select("day.start", "day.end", "best.item", (-F.col("best.neg")).alias("totalQuantity"))
+
+
+def top_item_closed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best seller of each day that the live job has closed; purchases later than an hour don't count."""
+    run = run_dir(spark, "top_item_closed_days")
+    drive_replay(
+        _replay(spark, sf_dir, run),
+        lambda s: parquet_sink(daily_best_sellers(s), f"{run}/out", f"{run}/checkpoint").start(),
     )
+    return spark.read.schema("start timestamp, end timestamp, item string, totalQuantity bigint").parquet(f"{run}/out")
 
 
 def purchases_daily_totals_resumable(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -531,6 +593,7 @@ SELECT s AS start, s + INTERVAL 24 HOUR AS "end", item, CAST(sum(quantity) AS BI
 FROM ({_SLIDING}) GROUP BY s, item
 ORDER BY start, totalQuantity DESC NULLS LAST, item NULLS LAST
 """
+ITEM_SLIDING_TOTALS_LIVE_SQL = ITEM_SLIDING_LEADERBOARD_SQL
 
 
 def _top_sql(totals: str) -> str:
@@ -559,6 +622,7 @@ WHERE (wm_before IS NULL OR s + INTERVAL 24 HOUR > wm_before)
   AND s + INTERVAL 24 HOUR <= (SELECT max(time) - INTERVAL 1 HOUR FROM d)
 GROUP BY s, item
 """
+TOP_ITEM_CLOSED_DAYS_SQL = _top_sql(PURCHASES_DAILY_WATERMARKED_SQL)
 LATE_PURCHASE_RECORDS_SQL = _MARKED + """
 SELECT partition, "offset", "timestamp" AS arrival, time, item, quantity FROM m WHERE s + INTERVAL 24 HOUR <= wm_before
 """

@@ -116,16 +116,17 @@ def _state_parts(replays: list) -> int:
 
 
 def drive_replay(replay, start: Callable[[DataFrame], StreamingQuery], restart_every: int | None = None,
-                 after_batch: Callable[[StreamingQuery, object], None] | None = None) -> None:
+                 after_batch: Callable[[StreamingQuery, object], None] | None = None, clean_up_batches: bool = True) -> None:
     """Run a query over a ``Replay``: publish one recorded batch, let the query process it
     (and the state clean-up batch that follows a watermark move), then the next.
 
     With ``restart_every`` the query is stopped and restarted from its checkpoint after that
-    many batches, as after a failure or a deploy.
+    many batches, as after a failure or a deploy. ``clean_up_batches=False`` leaves old state to the next
+    batch with input, which is faster where nothing is emitted when state goes.
     """
     keys = replay.batches()
     stream = replay.stream()
-    with state_settings(replay.spark, _state_parts([replay])):
+    with state_settings(replay.spark, _state_parts([replay]), clean_up_batches):
         query = start(stream)
         try:
             for i, key in enumerate(keys, start=1):
@@ -220,6 +221,39 @@ class UpsertTable(BatchFolders):
         return self._state(spark, None, schema)
 
 
+class DatedTable(BatchFolders):
+    """A keyed table in parts by date, of which a micro-batch rewrites only the dates that it touches.
+
+    A batch writes those dates whole under its own id, and the newest version of each date counts. So
+    readers never see half a date, and a batch that is run again replaces its own attempt.
+    """
+
+    def __init__(self, path: str, date: str, keys: tuple[str, ...], schema: str):
+        super().__init__(path, (date,))
+        self.date, self.keys, self.schema = date, keys, schema
+
+    def current(self, spark: SparkSession, before: int | None = None, dates: list | None = None) -> DataFrame:
+        """The table as it is, or was before a batch; ``dates`` limits it to the folders of these dates."""
+        rows = self.read(spark, self.schema)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        if dates is not None:
+            rows = rows.where(F.col(self.date).isin(dates))
+        # One row for each date.
+        newest = F.broadcast(rows.groupBy(self.date).agg(F.max("batch_id").alias("batch_id")))
+        return rows.join(newest, [self.date, "batch_id"]).select(*[c for c in rows.columns if c != "batch_id"])
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> list:
+        """Replace or add the rows of ``changed`` by key, and return their dates."""
+        dates = [row[0] for row in changed.select(self.date).distinct().collect()]
+        old = self.current(changed.sparkSession, batch_id, dates)
+        values = [c for c in old.columns if c not in self.keys]
+        both = old.withColumn("_new", F.lit(0)).unionByName(changed.select(*old.columns).withColumn("_new", F.lit(1)))
+        merged = both.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("_v")).select(*self.keys, "_v.*")
+        self.write(merged, batch_id)
+        return dates
+
+
 def start(
     df: DataFrame,
     sink: str,

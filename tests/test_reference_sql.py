@@ -43,9 +43,6 @@ BATCH_JOBS = {
     "players_left_join_bands": (bands.players_left_join_bands, bands.PLAYERS_LEFT_JOIN_BANDS_SQL),
     "players_with_known_band": (bands.players_with_known_band, bands.PLAYERS_WITH_KNOWN_BAND_SQL),
     "bands_right_join_player_stream": (bands.bands_right_join_player_stream, bands.BANDS_RIGHT_JOIN_PLAYER_STREAM_SQL),
-    "players_bands_left_join_within": (bands.players_bands_left_join_within, bands.PLAYERS_BANDS_LEFT_JOIN_WITHIN_SQL),
-    "players_bands_right_join_within": (bands.players_bands_right_join_within, bands.PLAYERS_BANDS_RIGHT_JOIN_WITHIN_SQL),
-    "players_bands_full_join_within": (bands.players_bands_full_join_within, bands.PLAYERS_BANDS_FULL_JOIN_WITHIN_SQL),
     "players_per_hometown": (bands.players_per_hometown, bands.PLAYERS_PER_HOMETOWN_SQL),
     "late_purchase_records": (purchases.late_purchase_records, purchases.LATE_PURCHASE_RECORDS_SQL),
     "purchase_payload_quality": (purchases.purchase_payload_quality, purchases.PURCHASE_PAYLOAD_QUALITY_SQL),
@@ -79,6 +76,9 @@ STREAM_JOBS = {
     "post_average_storage": (posts.post_average_storage, posts.POST_AVERAGE_STORAGE_SQL),
     "post_average_storage_custom_state": (posts.post_average_storage_custom_state, posts.POST_AVERAGE_STORAGE_SQL),
     "console_lines_to_folder": (console.console_lines_to_folder, console.CONSOLE_LINES_TO_FOLDER_SQL),
+    "players_bands_left_join_within": (bands.players_bands_left_join_within, bands.PLAYERS_BANDS_LEFT_JOIN_WITHIN_SQL),
+    "players_bands_right_join_within": (bands.players_bands_right_join_within, bands.PLAYERS_BANDS_RIGHT_JOIN_WITHIN_SQL),
+    "players_bands_full_join_within": (bands.players_bands_full_join_within, bands.PLAYERS_BANDS_FULL_JOIN_WITHIN_SQL),
     "players_bands_stream_join": (bands.players_bands_stream_join, bands.PLAYERS_BANDS_STREAM_JOIN_SQL),
     "band_latest_snapshot": (bands.band_latest_snapshot, bands.BAND_LATEST_SNAPSHOT_SQL),
     "purchases_daily_watermarked": (purchases.purchases_daily_watermarked, purchases.PURCHASES_DAILY_WATERMARKED_SQL),
@@ -87,6 +87,8 @@ STREAM_JOBS = {
     "item_daily_totals_upsert": (purchases.item_daily_totals_upsert, purchases.ITEM_DAILY_TOTALS_UPSERT_SQL),
     "purchases_daily_totals_resumable": (purchases.purchases_daily_totals_resumable, purchases.PURCHASES_DAILY_TOTALS_RESUMABLE_SQL),
     "item_running_totals": (purchases.item_running_totals, purchases.ITEM_RUNNING_TOTALS_SQL),
+    "item_sliding_totals_live": (purchases.item_sliding_totals_live, purchases.ITEM_SLIDING_TOTALS_LIVE_SQL),
+    "top_item_closed_days": (purchases.top_item_closed_days, purchases.TOP_ITEM_CLOSED_DAYS_SQL),
     "purchase_ingest": (purchases.purchase_ingest, purchases.PURCHASE_INGEST_SQL),
 }
 

@@ -39,9 +39,15 @@ def decode_json_lines(lines: DataFrame, schema: str | T.StructType, keep: tuple[
     return decode_json_frame(lines, F.col(value).cast("string"), schema, keep_cols)
 
 
-def decode_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Car spec lines with the declared car schema; malformed lines give all-NULL rows."""
-    return decode_json_lines(lines, CAR_SCHEMA, keep)
+def _chosen(schema: str, fields: tuple[str, ...]) -> T.StructType:
+    """The named fields of a schema; all, if none is named."""
+    return T.StructType([f for f in T.StructType.fromDDL(schema).fields if not fields or f.name in fields])
+
+
+def decode_cars(lines: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] = ()) -> DataFrame:
+    """Car spec lines with the declared car schema; malformed lines give all-NULL rows. With ``fields``
+    only those are read from the JSON text: Spark can't leave out fields of a decoded record itself."""
+    return decode_json_lines(lines, _chosen(CAR_SCHEMA, fields), keep)
 
 
 def conform_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -52,9 +58,10 @@ def conform_cars(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(*keep_cols, typed_rows(conformed_fields(F.col("_json"), CAR_SCHEMA)))
 
 
-def decode_purchases(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Kafka purchase records with their JSON payload decoded to id, time, item, quantity."""
-    return decode_json_lines(records, PURCHASE_SCHEMA, keep)
+def decode_purchases(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), fields: tuple[str, ...] = ()) -> DataFrame:
+    """Kafka purchase records with their JSON payload decoded to id, time, item, quantity, or to those of
+    them that ``fields`` names."""
+    return decode_json_lines(records, _chosen(PURCHASE_SCHEMA, fields), keep)
 
 
 # Validation outcomes of a purchase payload, checked in this order.

@@ -28,8 +28,8 @@ THRESHOLD = 140
 SPECS = ["Horsepower", "Weight_in_lbs", "Cylinders", "Displacement", "Acceleration"]
 
 
-def _cars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return decode_cars(read_table(spark, sf_dir, "car_lines"))
+def _cars(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    return decode_cars(read_table(spark, sf_dir, "car_lines"), fields=fields)
 
 
 def cars_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def cars_conform_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def car_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each car's name."""
-    return _cars(spark, sf_dir).select(F.col("Name").alias("value"))
+    return _cars(spark, sf_dir, "Name").select(F.col("Name").alias("value"))
 
 
 def powerful(cars: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -60,22 +60,22 @@ def powerful_cars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def powerful_car_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of cars with horsepower above 140."""
-    return running(_cars(spark, sf_dir), {"count": F.count_if(F.col("Horsepower") > THRESHOLD)})
+    return running(_cars(spark, sf_dir, "Horsepower"), {"count": F.count_if(F.col("Horsepower") > THRESHOLD)})
 
 
 def average_horsepower(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean of the non-NULL horsepower values."""
-    return running(_cars(spark, sf_dir), {"avg_horsepower": F.avg("Horsepower")})
+    return running(_cars(spark, sf_dir, "Horsepower"), {"avg_horsepower": F.avg("Horsepower")})
 
 
 def cars_per_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cars per exact origin value; NULL origin is a group."""
-    return _cars(spark, sf_dir).groupBy("Origin").count()
+    return _cars(spark, sf_dir, "Origin").groupBy("Origin").count()
 
 
 def cars_per_origin_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cars per key computed from the record (here its origin)."""
-    return _cars(spark, sf_dir).groupBy(F.col("Origin").alias("key")).count()
+    return _cars(spark, sf_dir, "Origin").groupBy(F.col("Origin").alias("key")).count()
 
 
 def kafka_names(cars: DataFrame) -> DataFrame:
@@ -97,18 +97,18 @@ def publish_cars(cars_stream: DataFrame, bootstrap_servers: str, topic: str, che
 
 def cars_to_kafka_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records the name-keyed Kafka job publishes, one per car line."""
-    return kafka_names(_cars(spark, sf_dir))
+    return kafka_names(_cars(spark, sf_dir, "Name"))
 
 
 def cars_to_kafka_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records the JSON-valued Kafka job publishes, one per car line."""
-    return kafka_json(_cars(spark, sf_dir))
+    return kafka_json(_cars(spark, sf_dir, "Name", "Horsepower", "Origin"))
 
 
 def origin_horsepower_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per origin: cars, cars with horsepower, and the horsepower range and mean."""
     return running(
-        _cars(spark, sf_dir),
+        _cars(spark, sf_dir, "Origin", "Horsepower"),
         {
             "cars": F.count(F.lit(1)),
             "with_horsepower": F.count("Horsepower"),

@@ -7,7 +7,7 @@ first, and only half hours, of which a buyer has at most 48 a day, are put in or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import plus_seconds, utc_date
@@ -26,23 +26,60 @@ def buyer_purchases(records: DataFrame) -> DataFrame:
     return known.groupBy("id").agg(first.alias("_p")).select("id", "_p.*")
 
 
-def sessions(purchases: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each buyer's purchases in runs with less than ``gap`` seconds between neighbours. A session
-    ends ``gap`` seconds after its last purchase."""
-    slot = F.floor(F.unix_micros("time") / F.lit(gap * 1_000_000)).alias("_slot")
-    slots = purchases.groupBy("buyer", slot).agg(
+def _slot(gap: int) -> Column:
+    return F.floor(F.unix_micros("time") / F.lit(gap * 1_000_000)).alias("_slot")
+
+
+def _slots(purchases: DataFrame, gap: int) -> DataFrame:
+    """Purchases summed per buyer and aligned slot of ``gap`` seconds, with the number of its session."""
+    slots = purchases.groupBy("buyer", _slot(gap)).agg(
         F.min("time").alias("_first"), F.max("time").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q")
     )
     in_order = Window.partitionBy("buyer").orderBy("_slot")
     quiet = F.col("_first") >= plus_seconds(F.lag("_last").over(in_order), gap)
     opened = slots.withColumn("_opens", F.coalesce(quiet, F.lit(False)).cast("int"))
-    numbered = opened.withColumn("_session", F.sum("_opens").over(in_order))
-    return numbered.groupBy("buyer", "_session").agg(
+    return opened.withColumn("_session", F.sum("_opens").over(in_order))
+
+
+def sessions(purchases: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each buyer's purchases in runs with less than ``gap`` seconds between neighbours. A session
+    ends ``gap`` seconds after its last purchase."""
+    return _slots(purchases, gap).groupBy("buyer", "_session").agg(
         F.min("_first").alias("start"), plus_seconds(F.max("_last"), gap).alias("end"),
         F.sum("_n").alias("purchases"), F.sum("_q").alias("totalQuantity"),
     ).drop("_session")
 
 
+def baskets(purchases: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The distinct items of each session, which ``buyer`` and ``session`` name."""
+    slots = _slots(purchases, gap).select("buyer", "_slot", F.col("_session").alias("session"))
+    items = purchases.where(F.col("item").isNotNull()).select("buyer", _slot(gap), "item").distinct()
+    return items.join(slots, ["buyer", "_slot"]).select("buyer", "session", "item").distinct()
+
+
+def bought_together(basket_items: DataFrame, best: int = 10) -> DataFrame:
+    """For each item the ``best`` others that most baskets hold with it.
+
+    Baskets of the same items are counted once with their number, so the same purchases of many buyers
+    make their pairs once. Only pairs of different items are made, and summed before they are shuffled.
+    """
+    held = basket_items.groupBy("buyer", "session").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    held = held.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    one = held.select("n", "items", F.explode("items").alias("item"))
+    totals = one.groupBy("item").agg(F.sum("n").alias("baskets"))
+    pairs = one.select("n", "item", F.explode("items").alias("other_item")).where("item != other_item")
+    together = pairs.groupBy("item", "other_item").agg(F.sum("n").alias("together"))
+    order = Window.partitionBy("item").orderBy(F.desc("together"), "other_item")
+    ranked = together.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    share = (F.col("together") / F.col("baskets")).alias("share")
+    return ranked.join(totals, "item").select("item", "rank", "other_item", "together", share)
+
+
+def items_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each item, the ten others most often bought in the same shopping session."""
+    return bought_together(baskets(buyer_purchases(read_table(spark, sf_dir, "checkout_records"))))
+
+
 def purchase_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each buyer's shopping sessions, which end after 30 minutes without a purchase."""
     return sessions(buyer_purchases(read_table(spark, sf_dir, "checkout_records")))
@@ -74,7 +111,7 @@ def buyer_weekly_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 BUYER_PURCHASES_SQL = f"""
 SELECT * FROM (
   SELECT {duck.j_string('t', 'id')} AS id, {duck.j_bigint('t', 'buyer')} AS buyer, {duck.j_instant('t', 'time')} AS time,
-         {duck.j_int('t', 'quantity')} AS quantity, timestamp, partition, "offset"
+         {duck.j_string('t', 'item')} AS item, {duck.j_int('t', 'quantity')} AS quantity, timestamp, partition, "offset"
   FROM (SELECT *, decode(value) AS t FROM checkout_records))
 WHERE id IS NOT NULL AND buyer IS NOT NULL AND time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp, partition, "offset") = 1
@@ -97,3 +134,16 @@ SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_number, c
        count(*) / cohort_size AS retention
 FROM w JOIN c USING (buyer) JOIN s USING (cohort_week) GROUP BY cohort_week, week, cohort_size
 """
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH p AS ({BUYER_PURCHASES_SQL}),
+marked AS (SELECT *, CASE WHEN time - lag(time) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+           FROM p WINDOW w AS (PARTITION BY buyer ORDER BY time, id)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY buyer ORDER BY time, id) AS session FROM marked),
+b AS (SELECT DISTINCT buyer, session, item FROM numbered WHERE item IS NOT NULL),
+n AS (SELECT item, count(*) AS baskets FROM b GROUP BY item),
+t AS (SELECT x.item, y.item AS other_item, count(*) AS together
+      FROM b x JOIN b y ON x.buyer = y.buyer AND x.session = y.session AND x.item != y.item GROUP BY ALL)
+SELECT item, CAST(row_number() OVER (PARTITION BY item ORDER BY together DESC, other_item) AS INTEGER) AS rank, other_item,
+       together, together / baskets AS share
+FROM t JOIN n USING (item) QUALIFY rank <= 10
+"""

@@ -58,8 +58,8 @@ def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "purchase_records")
 
 
-def _purchases(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    return decode_purchases(_records(spark, sf_dir), keep)
+def _purchases(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ("partition", "offset"), fields: tuple[str, ...] = ()) -> DataFrame:
+    return decode_purchases(_records(spark, sf_dir), keep, fields)
 
 
 def _arrival_date(records: DataFrame) -> DataFrame:
@@ -236,40 +236,40 @@ def daily_totals(purchases: DataFrame, by: list[str] | None = None, watermark: s
 
 def purchases_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity per UTC day of event time."""
-    return daily_totals(_purchases(spark, sf_dir))
+    return daily_totals(_purchases(spark, sf_dir, (), ("time", "quantity")))
 
 
 def purchases_sliding_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity per 24 hours, windows starting every hour."""
-    return sliding_totals(_purchases(spark, sf_dir), "time", "quantity", DAY, HOUR)
+    return sliding_totals(_purchases(spark, sf_dir, (), ("time", "quantity")), "time", "quantity", DAY, HOUR)
 
 
 def item_daily_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity per item and UTC day, by day and then best sellers first."""
-    return leaderboard(daily_totals(_purchases(spark, sf_dir), by=["item"]))
+    return leaderboard(daily_totals(_purchases(spark, sf_dir, (), ("time", "item", "quantity")), by=["item"]))
 
 
 def item_sliding_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity per item and sliding 24 hours, by window and then best sellers first."""
-    return leaderboard(sliding_totals(_purchases(spark, sf_dir), "time", "quantity", DAY, HOUR, by=["item"]))
+    return leaderboard(sliding_totals(_purchases(spark, sf_dir, (), ("time", "item", "quantity")), "time", "quantity", DAY, HOUR, by=["item"]))
 
 
 def top_item_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best-selling item of each UTC day (ties to the first name in code-point order)."""
-    purchases = _purchases(spark, sf_dir).where(F.col("item").isNotNull())
+    purchases = _purchases(spark, sf_dir, (), ("time", "item", "quantity")).where(F.col("item").isNotNull())
     return top_per_window(daily_totals(purchases, by=["item"]))
 
 
 def top_item_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best-selling item of each sliding 24-hour window."""
-    purchases = _purchases(spark, sf_dir).where(F.col("item").isNotNull())
+    purchases = _purchases(spark, sf_dir, (), ("time", "item", "quantity")).where(F.col("item").isNotNull())
     return top_per_window(sliding_totals(purchases, "time", "quantity", DAY, HOUR, by=["item"]))
 
 
 def approx_daily_unique_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct purchase ids per UTC day; each day keeps one fixed-size
     HyperLogLog++ sketch."""
-    purchases = _purchases(spark, sf_dir).where(F.col("id").isNotNull() & F.col("time").isNotNull())
+    purchases = _purchases(spark, sf_dir, (), ("id", "time")).where(F.col("id").isNotNull() & F.col("time").isNotNull())
     return windowed(purchases, "time", DAY, {"unique_ids": F.approx_count_distinct("id", DISTINCT_RSD)}).select(
         "start", "unique_ids"
     )
@@ -278,7 +278,7 @@ def approx_daily_unique_purchases(spark: SparkSession, sf_dir: str) -> DataFrame
 def approx_item_quantity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact count and approximate median and 90th percentile of quantity per item, from
     mergeable quantile summaries (partial per task, merged per item)."""
-    purchases = _purchases(spark, sf_dir).where(F.col("item").isNotNull() & F.col("quantity").isNotNull())
+    purchases = _purchases(spark, sf_dir, (), ("item", "quantity")).where(F.col("item").isNotNull() & F.col("quantity").isNotNull())
     q = F.percentile_approx("quantity", [0.5, 0.9], QUANTILE_ACCURACY)
     return purchases.groupBy("item").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "item", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
@@ -303,7 +303,7 @@ def observe_event_time(records: DataFrame) -> DataFrame:
 
 def watermarked_daily(records: DataFrame, observe: bool = False) -> DataFrame:
     """Quantity per item and UTC day, emitted when a one-hour watermark closes the day."""
-    decoded = decode_purchases(records, keep=("timestamp",))
+    decoded = decode_purchases(records, keep=("timestamp",), fields=("time", "item", "quantity"))
     if observe:
         decoded = observe_event_time(decoded)
     return daily_totals(decoded, by=["item"], watermark=LATE_DELAY)
@@ -348,7 +348,7 @@ def purchase_event_time_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def running_item_totals(records: DataFrame) -> DataFrame:
     """Per item: total quantity and records so far, and the arrival date of the latest
     batch that touched it (the current one, in update mode)."""
-    decoded = decode_purchases(records, keep=("timestamp",))
+    decoded = decode_purchases(records, keep=("timestamp",), fields=("item", "quantity"))
     return decoded.groupBy("item").agg(
         F.max(utc_date(F.col("timestamp"))).alias("batch_day"),
         F.sum("quantity").alias("totalQuantity"),
@@ -371,7 +371,7 @@ def item_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def day_item_totals(records: DataFrame) -> DataFrame:
     """Quantity and records per UTC event date and item."""
-    decoded = decode_purchases(records, keep=()).where(F.col("time").isNotNull())
+    decoded = decode_purchases(records, keep=(), fields=("time", "item", "quantity")).where(F.col("time").isNotNull())
     return decoded.groupBy(utc_date(F.col("time")).alias("event_date"), "item").agg(
         F.sum("quantity").alias("totalQuantity"), F.count(F.lit(1)).alias("records")
     )
@@ -415,7 +415,7 @@ class SlidingTable:
 
 def start_sliding_totals(records: DataFrame, table: SlidingTable, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` up to date with a purchase record stream."""
-    purchases = decode_purchases(records, keep=()).where(F.col("time").isNotNull())
+    purchases = decode_purchases(records, keep=(), fields=("time", "item", "quantity")).where(F.col("time").isNotNull())
     hours = windowed(purchases, "time", HOUR, {"quantity": F.sum("quantity")}, by=["item"])
     return foreach_batch_sink(hours.select(F.col("start").alias("hour"), "item", "quantity"), table.write, checkpoint, "update").start()
 
@@ -434,7 +434,7 @@ def daily_best_sellers(records: DataFrame) -> DataFrame:
     Two aggregations follow one another in one append-mode query: totals per day and item, then the
     greatest total of each day; ties go to the item first in code-point order.
     """
-    purchases = decode_purchases(records, keep=()).where(F.col("time").isNotNull() & F.col("item").isNotNull())
+    purchases = decode_purchases(records, keep=(), fields=("time", "item", "quantity")).where(F.col("time").isNotNull() & F.col("item").isNotNull())
     totals = purchases.withWatermark("time", LATE_DELAY).groupBy(F.window("time", DAY), "item").agg(F.sum("quantity").alias("total"))
     best = F.min(F.when(F.col("total").isNotNull(), F.struct((-F.col("total")).alias("neg"), "item"))).alias("best")
     # The window of a window: the same day, with the watermark that the second aggregation needs.
@@ -459,7 +459,7 @@ def purchases_daily_totals_resumable(spark: SparkSession, sf_dir: str) -> DataFr
     sink = BatchFolders(f"{run}/out")
     drive_replay(
         _replay(spark, sf_dir, run),
-        lambda s: foreach_batch_sink(daily_totals(decode_purchases(s, keep=())), sink.write, f"{run}/checkpoint",
+        lambda s: foreach_batch_sink(daily_totals(decode_purchases(s, keep=(), fields=("time", "quantity"))), sink.write, f"{run}/checkpoint",
                                      "complete").start(),
         restart_every=7,
     )
@@ -481,7 +481,7 @@ def purchase_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     records more than the one-hour watermark delay late, and records stamped after their
     own arrival.
     """
-    decoded = decode_purchases(_records(spark, sf_dir), keep=("timestamp",)).where(F.col("time").isNotNull())
+    decoded = decode_purchases(_records(spark, sf_dir), keep=("timestamp",), fields=("time",)).where(F.col("time").isNotNull())
     lag = (F.unix_micros("timestamp") - F.unix_micros("time")) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.9], LAG_ACCURACY)
     return decoded.groupBy(utc_date(F.col("timestamp")).alias("arrival_date")).agg(
@@ -500,7 +500,7 @@ def purchase_resend_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arrival date: records received, distinct (partition, offset) records, copies of a
     record landed twice, records with an id, distinct ids, and purchases that the producer sent again
     (distinct records with an id beyond the first per id and day)."""
-    decoded = _purchases(spark, sf_dir, keep=("partition", "offset", "timestamp"))
+    decoded = _purchases(spark, sf_dir, keep=("partition", "offset", "timestamp"), fields=("id",))
     return decoded.groupBy(utc_date(F.col("timestamp")).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("partition", "offset").alias("distinct_records"),

@@ -59,6 +59,7 @@ BATCH_JOBS = {
     "purchase_resend_rate": (purchases.purchase_resend_rate, purchases.PURCHASE_RESEND_RATE_SQL),
     "daily_sales_restated": (purchases.daily_sales_restated, purchases.DAILY_SALES_RESTATED_SQL),
     "purchase_sessions": (checkouts.purchase_sessions, checkouts.PURCHASE_SESSIONS_SQL),
+    "items_bought_together": (checkouts.items_bought_together, checkouts.ITEMS_BOUGHT_TOGETHER_SQL),
     "buyer_weekly_retention": (checkouts.buyer_weekly_retention, checkouts.BUYER_WEEKLY_RETENTION_SQL),
     "players_band_at_arrival": (bands.players_band_at_arrival, bands.PLAYERS_BAND_AT_ARRIVAL_SQL),
     "late_players_within_join": (bands.late_players_within_join, bands.LATE_PLAYERS_WITHIN_JOIN_SQL),

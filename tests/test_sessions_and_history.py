@@ -51,3 +51,15 @@ def test_market_index_skips_gaps(spark):
     found = [(str(r.month), r.companies, r.risers, round(r.mean_return, 9), round(r.index_level, 9))
              for r in quotes.market_index(prices).orderBy("month").collect()]
     assert found == [("2001-02-01", 2, 1, 0.25, 125.0), ("2001-03-01", 1, 1, 0.2, 150.0)]
+
+
+def test_items_bought_together_count_baskets_once(spark):
+    # Buyer 1 has two sessions; pens bought twice in one basket count once. Items without a partner give no row.
+    bought = [(1, _at(3, 9), "pen"), (1, _at(3, 9, 5), "cup"), (1, _at(3, 9, 6), "pen"), (1, _at(3, 12), "pen"), (1, _at(3, 12), "ink"),
+              (2, _at(3, 9), "pen"), (2, _at(3, 9, 29), "cup"), (2, _at(3, 9, 40), None), (3, _at(3, 9), "map")]
+    purchases = spark.createDataFrame([(*row, 1) for row in bought], "buyer bigint, time timestamp, item string, quantity int")
+    found = checkouts.bought_together(checkouts.baskets(purchases))
+    assert sorted(map(tuple, found.collect())) == [
+        ("cup", 1, "pen", 2, 1.0), ("ink", 1, "pen", 1, 1.0), ("pen", 1, "cup", 2, 2 / 3), ("pen", 2, "ink", 1, 1 / 3)
+    ]
+    assert [r.other_item for r in checkouts.bought_together(checkouts.baskets(purchases), best=1).where("item = 'pen'").collect()] == ["cup"]

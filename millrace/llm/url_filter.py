@@ -7,18 +7,18 @@ titles. The addresses that rules decide are the examples from which the classifi
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from millrace.llm.stored import stored
 from millrace.sources.tables import read_table
 
 #: Verdict by host and path prefix; a host stands for its subdomains too, and the longest fit wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words of the segmentation dictionary at most, and hashed token counts of the classifier.
-DICTIONARY_WORDS, BUCKETS = 50_000, 1 << 14
+#: Longest label that a host name may have, and hashed token counts of the classifier.
+LABEL_LETTERS, BUCKETS = 63, 1 << 14
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,9 +37,9 @@ def _rule(host: Column, path: Column) -> Column:
     return F.coalesce(*(F.when(fits(rule), F.lit(rule)) for rule in sorted(RULES, key=len, reverse=True)))
 
 
-def split_words(name: str, costs: dict[str, float], longest: int) -> list[str]:
-    """The likeliest words whose concatenation is ``name``; unknown letters stay together."""
-    unknown = max(costs.values(), default=1.0) + 3
+def split_words(name: str, costs: dict[str, float], unknown: float) -> list[str]:
+    """The likeliest words whose concatenation is ``name``; letters of no word cost ``unknown`` and stay together."""
+    longest = max(map(len, costs), default=1)
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         known = (
@@ -58,29 +58,33 @@ def split_words(name: str, costs: dict[str, float], longest: int) -> list[str]:
     return [w for w in [*words, loose][::-1] if w]
 
 
-def word_costs(titles: DataFrame) -> dict[str, float]:
-    """Minus log frequency of the most frequent words of a column ``title``, at most DICTIONARY_WORDS."""
-    words = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}]{2,}"), F.lit(0))).alias("w"))
-    top = words.groupBy("w").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "w").limit(DICTIONARY_WORDS).collect()
-    total = math.log(sum(r.n for r in top) or 1)
-    return {r.w: total - math.log(r.n) for r in top}
-
+def host_words(hosts: DataFrame, titles: DataFrame) -> DataFrame:
+    """The words of every distinct ``host``, its last label left out unless it is the only one.
 
-def _tokens(host: Column, path: Column, costs: dict[str, float]) -> Column:
-    longest = max(map(len, costs), default=1)
+    Any word of a column ``title`` may be part of a name. Each label meets only the words that it
+    contains, so the whole dictionary is never in one place. Labels of more than LABEL_LETTERS
+    letters, which no real host has, stay whole.
+    """
+    found = titles.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}]{2,}"), F.lit(0))).alias("word"))
+    counts = stored(found.groupBy("word").agg(F.count("*").alias("n")), "title-words")
+    total = math.log(counts.agg(F.sum("n")).first()[0] or 1)
+    parts = F.split("host", r"[._\-]+")
+    own = F.when(F.size(parts) > 1, F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(F.array("host"))
+    labels = stored(hosts.select("host").distinct().select("host", F.posexplode(own).alias("at", "label")), "host-labels")
+    names = labels.select("label").distinct()
+    begins = names.where(F.length("label").between(2, LABEL_LETTERS)).select("label", F.explode(F.expr("sequence(1, length(label) - 1)")).alias("i"))
+    inside = begins.select("label", F.explode(F.expr("transform(sequence(2, length(label) - i + 1), k -> substring(label, i, k))")).alias("word"))
+    known = inside.distinct().join(counts, "word").groupBy("label").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
 
     @F.arrow_udf("array<string>")
-    def tokens(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        known: dict[str, list[str]] = {}
-        out = []
-        for name, rest in zip(hosts.to_pylist(), paths.to_pylist()):
-            if name not in known:
-                labels = re.split(r"[.\-_]+", name)[:-1] or [name]
-                known[name] = [f"h:{w}" for label in labels for w in split_words(label, costs, longest)]
-            out.append(known[name] + [f"p:{w}" for w in re.findall(r"[^\W\d_]+|\d", rest.lower())])
+    def split(label: pa.Array, words: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(label.to_pylist(), words.to_pylist(), counts.to_pylist())
+        out = [split_words(x, {w: total - math.log(n) for w, n in zip(ws or (), ns or ())}, total + 3) for x, ws, ns in rows]
         return pa.array(out, pa.list_(pa.string()))
 
-    return tokens(host, path)
+    parted = names.join(known, "label", "left").select("label", split("label", "words", "counts").alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "parts")))
+    return labels.join(parted, "label").groupBy("host").agg(F.flatten(F.transform(in_order, lambda x: x["parts"])).alias("words"))
 
 
 def url_verdicts(pages: DataFrame, titles: DataFrame) -> DataFrame:
@@ -92,8 +96,10 @@ def url_verdicts(pages: DataFrame, titles: DataFrame) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    tokens = _tokens(F.col("host"), F.col("path"), word_costs(titles))
-    pages = pages.withColumn("rule", _rule(F.col("host"), F.col("path"))).withColumn("tokens", tokens)
+    words = stored(host_words(pages, titles), "host-words")
+    of_path = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+|\d"), F.lit(0))
+    tokens = F.concat(F.transform("words", lambda w: F.concat(F.lit("h:"), w)), F.transform(of_path, lambda w: F.concat(F.lit("p:"), w)))
+    pages = pages.join(words, "host").withColumn("rule", _rule(F.col("host"), F.col("path"))).withColumn("tokens", tokens)
     listed = F.create_map(*(F.lit(x) for pair in RULES.items() for x in pair))
     blocked = (F.get(F.array(listed[F.col("rule")]), F.lit(0)) == "block").cast("int")
     examples = pages.where("rule is not null").select(blocked.alias("blocked"), "tokens")

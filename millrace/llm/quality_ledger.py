@@ -92,4 +92,5 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Ledger of all ``documents`` with the verdicts of the first and the current policy."""
     ledger = quality_ledger(read_table(spark, tables, "documents"))
-    return ledger.withColumn("base_failed", ~keeps("v1")).withColumn("kept", keeps("v2"))
+    measured = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select(*measured, (~keeps("v1")).alias("base_failed"), keeps("v2").alias("kept"), "n_lines", "failures")

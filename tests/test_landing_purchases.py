@@ -49,3 +49,9 @@ def test_earliest_record_of_an_id_wins_also_after_a_week(spark):
     ]
     rows = purchases.purchase_dedup_by_id(spark, _topic(spark, records)).collect()
     assert sorted((r.id, r.quantity) for r in rows) == [("a", 1), ("b", 5)]
+
+
+def test_only_invalid_records_keep_their_raw_text(spark):
+    folder = _topic(spark, [(0, 0, 1, _purchase("a")), (0, 0, 2, {"id": "bad"})])
+    rows = purchases.ingest_stream(spark.read.parquet(f"{folder}/purchase_records.parquet")).collect()
+    assert {r.offset: r.raw for r in rows} == {1: None, 2: '{"id": "bad"}'}

@@ -74,3 +74,20 @@ def test_best_seller_of_closed_days(spark, tmp_path):
     _records(spark, sales).write.parquet(f"{tmp_path}/purchase_records.parquet")
     rows = purchases.top_item_closed_days(spark, str(tmp_path)).collect()
     assert sorted((r.start.day, r.item, r.totalQuantity) for r in rows) == [(1, "cup", 3), (2, "cup", 6), (3, "ink", 1)]
+
+
+def test_changed_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    schema = "date date, item string, n long"
+    table = DatedTable(run_dir(spark, "test-computed"), "date", ("date", "item"), schema)
+    rows = [(dt.date(2025, 3, 1 + i % 2), f"item {i}", i) for i in range(10)]
+    changed = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    assert sorted(table.upsert(changed, 0)) == [dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    assert computed.value == len(rows)
+    assert sorted(map(tuple, table.current(spark).select("date", "item", "n").collect())) == sorted(rows)

@@ -37,6 +37,8 @@ _NONE = np.iinfo(np.int32).max
 _LONG = 256
 #: Encoded words that a task keeps for reuse; the cache starts anew beyond that.
 _KEPT = 400_000
+#: Bytes of text encoded at once, which is what sets a task's memory.
+_TOGETHER = 1 << 20
 
 
 def _joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -216,7 +218,7 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
 
 
 def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> list[bytes]:
-    return [ids for a, b in cuts(texts) for ids in vocabulary.encode(texts.slice(a, b - a))]
+    return [ids for a, b in cuts(texts, _TOGETHER) for ids in vocabulary.encode(texts.slice(a, b - a))]
 
 
 def bpe_encoded(text: Column, rank_file: str) -> Column:

@@ -1,15 +1,14 @@
 """Passages that repeat, exactly or nearly, in several documents, found by compact windows.
 
-For a hash function, all stretches of a text whose least shingle hash is the same one form a compact
-window: a node of the Cartesian tree over the hashes, with the span of its subtree. Two texts that share
-a passage share the least hash of that passage, so equal (function, least hash) pairs tie their
-windows. A pair of documents whose windows meet under enough functions is compared word by word.
-Everything is tied to the first document that has a window, so a passage in many documents costs
-one comparison for each.
-
-That first document may hold a mere piece of the passage. So runs of shingles nearly as long as the
-shortest passage are hashed too, and compact windows over these hashes pick some of them. Whoever has
-such a run has almost a whole passage, and one shared run is enough for a comparison.
+Two texts that share a passage, with a few words changed, share a shorter run of words exactly; how
+long a run follows from the least length and similarity. So half as long runs are hashed, and compact
+windows pick some of them: for all stretches whose least hash is the same one, that one. At least one
+pick lies in every shared run of full length, and it is the same in both texts.
+
+Documents with a pick in common are first compared with the least doc_id that has it, so a passage in many
+documents costs one comparison for each. That first document may hold a mere piece of the
+passage. Whatever it leaves apart is then compared with all that have the pick, by the words
+around it, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -25,10 +24,24 @@ from millrace.llm.stored import stored
 from millrace.llm.words import U64, cuts, mixed, shingles, words
 from millrace.sources.tables import read_table
 
-SHINGLE, FUNCTIONS, ENOUGH, BLOCK = 5, 4, 2, 256
-#: A passage of the least length holds this many long runs; one of them at least is picked.
-RUNS = 9
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, FUNCTIONS, dtype=U64)
+SHINGLE, BLOCK = 5, 256
+#: Short stretches around a pick that are compared with each other at once.
+AROUND = 1024
+
+
+def least_common(least: int, percent: int) -> int:
+    """How many of ``least`` shingles two passages of that length have in common at least."""
+    return -(-2 * percent * least // (100 + percent))
+
+
+def shared_run(least: int, percent: int) -> int:
+    """Length of the run of equal shingles that similar passages hold at least.
+
+    Between two equal runs, a changed, added or missing word costs the two passages nine shingles or
+    more. So many changes need many equal shingles, and few changes leave long runs.
+    """
+    common, apart = least_common(least, percent), 2 * SHINGLE - 1
+    return min(-(-max(common * (100 - percent), percent * apart * n) // ((100 - percent) * (n + 1))) for n in range(1, 50)) if percent < 100 else common
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,62 +85,47 @@ def long_runs(values: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
-def picked(values: np.ndarray, width: int) -> np.ndarray:
-    """Places of values that are the least of some ``width`` positive values in a row."""
+def _values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of texts with zeros between them, and where each text begins."""
+    found = words(texts)
+    runs = [shingles(found.hashes[x:y], SHINGLE) for x, y in zip(found.first, found.first[1:])]
+    begins = np.cumsum([1, *(len(r) + 1 for r in runs)])
+    values = np.zeros(begins[-1], U64)
+    for at, run in zip(begins, runs):
+        values[at : at + len(run)] = run
+    return values, begins
 
-    def slid(x: np.ndarray, best: np.ufunc) -> np.ndarray:
-        step = 1
-        while step < width:
-            more = min(step, width - step)
-            x = best(x[:-more], x[more:])
-            step += more
-        return x
 
-    if len(values) < width:
-        return np.empty(0, np.int64)
-    edge = np.zeros(width - 1, U64)
-    return np.flatnonzero((slid(np.concatenate([edge, slid(values, np.minimum), edge]), np.maximum) == values) & (values > 0))
+def _ends(key: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+    """Which picks to keep where a text repeats itself, as in "ha ha ha": first and last of equal overlapping ones."""
+    order = np.argsort(key, kind="stable")
+    near = (key[order][1:] == key[order][:-1]) & (np.diff(place[order]) <= size)
+    keep = np.ones(len(key), bool)
+    keep[order[1:-1]] = ~(near[1:] & near[:-1])
+    return keep
 
 
-def _windows(least: int, keys_only: bool = False):
-    """Windows of texts by key; with ``keys_only``, just the keys, each once for a text."""
-    runs_of = max(1, least - RUNS + 1)
+def _picks(run: int, keys_only: bool = False):
+    """Picked runs of texts by key; with ``keys_only``, just the keys, each once for a text."""
+    size = (run + 1) // 2
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in cuts(batch.column("text"), 1 << 18):
                 part = batch.slice(a, b - a)
-                found = words(part.column("text"))
-                runs = [shingles(found.hashes[x:y], SHINGLE) for x, y in zip(found.first, found.first[1:])]
-                begins = np.cumsum([1, *(len(r) + 1 for r in runs)])
-                values = np.zeros(begins[-1], U64)
-                for at, run in zip(begins, runs):
-                    values[at : at + len(run)] = run
+                values, begins = _values(part.column("text"))
+                runs = long_runs(values, size)
+                place, _, _ = compact_windows(runs, run - size + 1)
+                place = place[_ends(runs[place], place, size)]
+                key, of = runs[place], np.searchsorted(begins, place, "right") - 1
+                if keys_only:
+                    order = np.argsort(key, kind="stable")
+                    key, of = key[order], of[order]
+                    again = np.append(False, (key[1:] == key[:-1]) & (of[1:] == of[:-1]))[: len(key)]
+                    yield pa.record_batch({"key": key[~again].view(np.int64)})
+                    continue
                 docs = part.column("doc_id").to_numpy(zero_copy_only=False)
-                for number in range(FUNCTIONS + 1):
-                    if number < FUNCTIONS:
-                        seed = _SEEDS[number]
-                        place, left, right = compact_windows(np.where(values > 0, mixed(values ^ seed) | U64(1), U64(0)), least)
-                        key = mixed(values[place] + seed)
-                    else:
-                        long = long_runs(values, runs_of)
-                        place = left = picked(long, least - runs_of + 1)
-                        key, right = long[place], place + runs_of - 1
-                    of = np.searchsorted(begins, place, "right") - 1
-                    if keys_only:
-                        order = np.argsort(key, kind="stable")
-                        key, of = key[order], of[order]
-                        again = np.append(False, (key[1:] == key[:-1]) & (of[1:] == of[:-1]))[: len(key)]
-                        yield pa.record_batch({"key": key[~again].view(np.int64)})
-                        continue
-                    yield pa.record_batch(
-                        {
-                            "key": key.view(np.int64),
-                            "doc_id": docs[of],
-                            "number": np.full(len(of), number, np.int32),
-                            **{k: (x - begins[of]).astype(np.int32) for k, x in (("place", place), ("left", left), ("right", right))},
-                        }
-                    )
+                yield pa.record_batch({"key": key.view(np.int64), "doc_id": docs[of], "place": (place - begins[of]).astype(np.int32)})
 
     return find
 
@@ -175,94 +173,227 @@ def _alike(own: np.ndarray, first: np.ndarray, kinds: int, place: int, at: int,
             return before
 
 
-def _passages(least: int, percent: int):
-    def similarity(own: np.ndarray, first: np.ndarray, kinds: int) -> float | None:
+def _match(own: np.ndarray, first: np.ndarray, kinds: int, place: int, at: int, least: int, percent: int) -> tuple | None:
+    """Bounds of the passage around equal shingles of two texts, and its similarity, if it is long and alike enough."""
+
+    def similarity(a: int, b: int, c: int, d: int) -> float:
         x, y = np.zeros(kinds, bool), np.zeros(kinds, bool)
-        x[own], y[first] = True, True
+        x[own[a : b + 1]], y[first[c : d + 1]] = True, True
         share = np.count_nonzero(x & y) / np.count_nonzero(x | y)
-        return share if min(len(own), len(first)) >= least and 100 * share >= percent else None
+        return share if min(b - a, d - c) + 1 >= least and 100 * share >= percent else 0.0
+
+    bounds = _alike(own, first, kinds, place, at, percent)
+    if not (share := similarity(*bounds)):
+        # Shingles that repeat within a text can mislead the widest stretch.
+        a, b = _reach(_has(own, first, kinds), place, percent)
+        bounds = a, b, *_reach(_has(first, own[a : b + 1], kinds), at, percent)
+        share = similarity(*bounds)
+    return (*bounds, share) if share else None
+
+
+def _likely(there: np.ndarray, places: np.ndarray, least: int, percent: int) -> np.ndarray:
+    """Which places lie in ``least`` shingles in a row that have enough of another text's."""
+    if len(there) < least:
+        return np.zeros(len(places), bool)
+    total = np.append(0, np.cumsum(there))
+    good = np.append(0, np.cumsum(total[least:] - total[:-least] >= least_common(least, percent)))
+    return good[np.minimum(places + 1, len(good) - 1)] > good[np.clip(places - least + 1, 0, len(good) - 1)]
+
+
+_LINKS = "doc_id long, start_word long, end_word long, first_doc_id long, first_start long, first_end long, similarity double"
+
 
-    def compare(first: np.ndarray, own: np.ndarray, ties: dict[str, np.ndarray]) -> Iterator[tuple]:
+def _passages(least: int, percent: int):
+    """Passages that documents share with the first one of their block, and keys of picks in none (by doc_id and start_word)."""
+
+    def compare(first: np.ndarray, own: np.ndarray, places: np.ndarray, ats: np.ndarray) -> tuple[list[tuple], np.ndarray]:
         known, numbers = np.unique(np.concatenate([first, own]), return_inverse=True)
-        first, own, kinds = numbers[: len(first)], numbers[len(first) :], len(known)
-        todo = np.ones(len(ties["place"]), bool)
+        first, own = numbers[: len(first)], numbers[len(first) :]
+        found, apart = [], np.ones(len(places), bool)
+        todo = _likely(_has(own, first, len(known)), places, least, percent) & _likely(_has(first, own, len(known)), ats, least, percent)
         while todo.any():
             t = int(np.argmax(todo))
             todo[t] = False
-            place, at = int(ties["place"][t]), int(ties["at"][t])
-            if ties["number"][t] < FUNCTIONS:
-                meeting = np.ones(len(todo), bool)
-                for left, right in (("left", "right"), ("begin", "to")):
-                    shared = np.minimum(ties[right], ties[right][t]) - np.maximum(ties[left], ties[left][t]) + 1
-                    meeting &= shared >= least
-                if len(np.unique(ties["number"][meeting])) < ENOUGH:
-                    continue
-            a, b, c, d = _alike(own, first, kinds, place, at, percent)
-            if (share := similarity(own[a : b + 1], first[c : d + 1], kinds)) is None:
-                # Shingles that repeat within a text can mislead the widest stretch.
-                a, b = _reach(_has(own, first, kinds), place, percent)
-                c, d = _reach(_has(first, own[a : b + 1], kinds), at, percent)
-                share = similarity(own[a : b + 1], first[c : d + 1], kinds)
-            todo &= (ties["place"] < a) | (ties["place"] > b)
-            if share is not None:
-                yield a, b + SHINGLE, c, d + SHINGLE, share
+            if match := _match(own, first, len(known), int(places[t]), int(ats[t]), least, percent):
+                a, b, c, d, share = match
+                outside = (places < a) | (places > b)
+                todo &= outside
+                apart &= outside
+                found.append((a, b + SHINGLE, c, d + SHINGLE, share))
+        return found, apart
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, "block"):
             nodes, centres, texts = block.column("doc_id").to_pylist(), block.column("first").to_pylist(), block.column("text")
             bounds, ties = block.column("ties").offsets.to_numpy(), block.column("ties").values
-            ties = {f.name: ties.field(f.name).to_numpy() for f in ties.type}
+            places, ats, keys = (ties.field(c).to_numpy(zero_copy_only=False) for c in ("place", "at", "key"))
             first = shingles(words(texts.slice(centres.index(None), 1)).hashes, SHINGLE)
             rows = []
             for x, y in cuts(texts):
                 part = words(texts.slice(x, y - x))
                 for i, (begin, end) in enumerate(zip(part.first, part.first[1:]), x):
                     if centres[i] is not None:
-                        own = shingles(part.hashes[begin:end], SHINGLE)
-                        found = compare(first, own, {k: v[bounds[i] : bounds[i + 1]] for k, v in ties.items()})
-                        rows += [(nodes[i], a, b, centres[i], c, d, s) for a, b, c, d, s in found]
+                        own = slice(bounds[i], bounds[i + 1])
+                        found, apart = compare(first, shingles(part.hashes[begin:end], SHINGLE), places[own], ats[own])
+                        rows += [(nodes[i], a, b, centres[i], c, d, s, None) for a, b, c, d, s in found]
+                        rows += [(nodes[i], p, *[None] * 5, k) for p, k in zip(places[own][apart].tolist(), keys[own][apart].tolist())]
             if rows:
                 yield pa.record_batch(
                     [pa.array(c, pa.float64() if k == 6 else pa.int64()) for k, c in enumerate(zip(*rows))],
-                    ["doc_id", "start_word", "end_word", "first_doc_id", "first_start", "first_end", "similarity"],
+                    ["doc_id", "start_word", "end_word", "first_doc_id", "first_start", "first_end", "similarity", "key"],
                 )
 
     return find
 
 
+def _compared(ties: DataFrame, texts: DataFrame, least: int, percent: int) -> DataFrame:
+    """Compares the texts of ``ties`` (first, doc_id, place, at, key), each pair of documents once."""
+    ties = ties.groupBy("first", "doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "at", "key"))).alias("ties"))
+    ties = stored(ties, "passage-ties")
+    parts = ties.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    others = ties.join(parts, "first").withColumn("block", F.xxhash64("first", F.expr("pmod(hash(doc_id), parts)")))
+    centres = others.select("block", F.col("first").alias("doc_id"), F.lit(None).cast("long").alias("first")).distinct()
+    centres = centres.withColumn("ties", F.lit(None).cast(ties.schema["ties"].dataType))
+    rows = others.select("block", "doc_id", "first", "ties").union(centres)
+    return gathered(rows.join(texts, "doc_id"), "block").mapInArrow(_passages(least, percent), f"{_LINKS}, key long")
+
+
+def _surroundings(reach: int):
+    """The shingles up to ``reach`` places before and behind given places of texts."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in cuts(batch.column("text"), 1 << 20):
+                part = batch.slice(a, b - a)
+                values, begins = _values(part.column("text"))
+                rows = [
+                    (doc, place, values[max(begin, begin + place - reach) : min(end - 1, begin + place + reach + 1)].tobytes(), min(place, reach))
+                    for doc, places, begin, end in zip(part.column("doc_id").to_pylist(), part.column("places").to_pylist(), begins, begins[1:])
+                    for place in places
+                ]
+                types = (pa.int64(), pa.int32(), pa.binary(), pa.int32())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "place", "around", "middle"])
+
+    return cut
+
+
+def _pairs(least: int, percent: int):
+    """Within a block, links every asked row to rows of other labels that have a passage around the pick too.
+
+    Rows that earlier links have joined are not linked again.
+    """
+    enough = least_common(least, percent)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups(batches, "block"):
+            docs, places, asked, middle = (block.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "place", "asked", "middle"))
+            root = np.unique(block.column("label").to_numpy(), return_inverse=True)[1]
+            around = block.column("around").to_pylist()
+            alike = np.unique(np.array([hash(x) for x in around]), return_inverse=True)[1]
+            bounds = np.cumsum([0, *(len(x) // 8 for x in around)])
+            known, numbers = np.unique(np.frombuffer(b"".join(around), U64), return_inverse=True)
+            ends = np.repeat(bounds[1:], np.diff(bounds))
+            within = np.flatnonzero(np.arange(len(numbers)) + least <= ends)
+            found, differ = [], set()
+            for q in np.flatnonzero(asked):
+                own = numbers[bounds[q] : bounds[q + 1]]
+                there = np.zeros(len(known), np.int32)
+                there[own] = 1
+                total = np.append(0, np.cumsum(there[numbers]))
+                common = np.zeros(len(numbers), np.int32)
+                common[within] = total[within + least] - total[within]
+                near = np.maximum.reduceat(common, bounds[:-1]) >= enough
+                for i in np.flatnonzero(near & ~asked & (docs != docs[q]) & (root != root[q])):
+                    if root[i] != root[q] and (alike[q], alike[i]) not in differ:
+                        kinds, other = np.unique(np.concatenate([own, numbers[bounds[i] : bounds[i + 1]]]), return_inverse=True)
+                        if _match(other[: len(own)], other[len(own) :], len(kinds), middle[q], middle[i], least, percent):
+                            root[root == root[i]] = root[q]
+                            a, b = sorted([(docs[q], places[q]), (docs[i], places[i])])
+                            found.append((a[0], b[0], b[1], a[1]))
+                        else:
+                            differ |= {(alike[q], alike[i]), (alike[i], alike[q])}
+            if found:
+                yield pa.record_batch(
+                    [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["first", "doc_id", "place", "at"]
+                )
+
+    return link
+
+
+def _remaining_ties(members: DataFrame, apart: DataFrame, texts: DataFrame, least: int, percent: int) -> DataFrame:
+    """Ties among documents with a common pick that a comparison with the first one left ``apart``.
+
+    Picks that overlap in the same documents, at the same distances, belong to one run of words that
+    all these have; one of them is taken.
+    """
+    rows = members.join(apart.select("key").distinct(), "key").join(apart.withColumn("asked", F.lit(True)), ["key", "doc_id", "place"], "left")
+    rows = stored(rows.withColumn("asked", F.coalesce("asked", F.lit(False))), "passage-remains")
+    first = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("f"))
+    runs = rows.join(first, "key").groupBy("key", "f").agg(
+        F.count("*").alias("n"),
+        F.count_if("asked").alias("rest"),
+        F.sum(F.xxhash64("doc_id", F.expr("place - f.place"), "asked").cast("decimal(38,0)")).alias("of"),
+    )
+    step = (shared_run(least, percent) + 1) // 2
+    runs = runs.where("n > 2").groupBy("n", "rest", "of", "f.doc_id", F.expr(f"f.place div {step}")).agg(F.min("key").alias("key"))
+    rows = rows.join(runs.select("key", "n", "rest"), "key").selectExpr(
+        "key", "doc_id", "place", "asked", "if(asked, xxhash64(doc_id, place), 0L) as label",
+        f"cast(ceil(n / {AROUND}) as int) as across", f"cast(ceil(rest / {AROUND}) as int) as down",
+    )
+    columns = ["doc_id", "place", "label"]
+    asking = rows.where("asked").selectExpr(
+        "key", "true as asked", *columns, "pmod(hash(doc_id), down) as i", "explode(sequence(0, across - 1)) as j"
+    )
+    others = rows.selectExpr("key", "false as asked", *columns, "explode(sequence(0, down - 1)) as i", "pmod(hash(doc_id), across) as j")
+    blocks = asking.union(others).select(F.xxhash64("key", "i", "j").alias("block"), "asked", *columns)
+    places = rows.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    around = texts.join(places, "doc_id").mapInArrow(
+        _surroundings(least + SHINGLE), "doc_id long, place int, around binary, middle int"
+    )
+    pairs = gathered(blocks.join(around, ["doc_id", "place"]), "block").mapInArrow(
+        _pairs(least, percent), "first long, doc_id long, place int, at int"
+    )
+    return pairs.withColumn("key", F.lit(0).cast("long"))
+
+
+def _direct(links: DataFrame) -> DataFrame:
+    """Distinct links without those that follow from two others: both passages are linked to one in an earlier document."""
+    own, other = links.alias("own"), links.alias("other")
+    implied = (
+        own.join(other, F.expr("""own.doc_id = other.doc_id and other.first_doc_id < own.first_doc_id
+            and other.start_word <= own.start_word and other.end_word >= own.end_word"""))
+        .select("own.*", F.col("other.first_doc_id").alias("earlier"))
+        .alias("own")
+        .join(other, F.expr("""own.first_doc_id = other.doc_id and own.earlier = other.first_doc_id
+            and other.start_word <= own.first_start and other.end_word >= own.first_end"""), "left_semi")
+    )
+    return links.subtract(implied.drop("earlier"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of documents (doc_id, text) that an earlier document has too.
 
-    A row has the passage's words (start, end exclusive) in the document and in ``first_doc_id``, the
-    least doc_id found with it, and the similarity of their five-word shingles, ``percent`` at least.
+    A row has the passage's words (start, end exclusive) in the document and in ``first_doc_id``, a
+    lesser doc_id, and the similarity of their five-word shingles, ``percent`` at least. Documents that
+    share a passage are linked by such a row, or by rows that lead from one to the other through
+    documents with that passage: a passage in n documents gives about n rows, not all pairs.
     Documents without such a passage have no row, nor have null, empty and shorter texts and rows
     without doc_id. Of rows with the same doc_id one is read. Repeats within a document don't count.
     """
     least = least_words - SHINGLE + 1
+    run = shared_run(least, percent)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    windows = texts.mapInArrow(
-        _windows(least), "key long, doc_id long, number int, place int, left int, right int"
-    )
-    keys = texts.mapInArrow(_windows(least, keys_only=True), "key long")
+    keys = texts.mapInArrow(_picks(run, keys_only=True), "key long")
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    members = stored(windows.join(shared, "key"), "passage-windows")
-    firsts = members.groupBy("key").agg(F.min(F.struct("doc_id", "place", "left", "right")).alias("f"))
-    ties = members.join(firsts, "key").where("doc_id != f.doc_id").groupBy(F.col("f.doc_id").alias("first"), "doc_id").agg(
-        F.collect_set(F.expr("struct(place, number, left, right, f.place as at, f.left as begin, f.right as to)")).alias("ties")
-    )
-    ties = ties.where(f"size(array_distinct(ties.number)) >= {ENOUGH} or array_contains(ties.number, {FUNCTIONS})")
-    ties = stored(ties.withColumn("ties", F.sort_array("ties")), "passage-ties")
-    parts = ties.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    others = ties.join(parts, "first").withColumn("block", F.xxhash64("first", F.expr("pmod(hash(doc_id), parts)")))
-    centres = others.select("block", F.col("first").alias("doc_id"), F.lit(None).cast("long").alias("first")).distinct()
-    centres = centres.withColumn("ties", F.lit(None).cast(ties.schema["ties"].dataType))
-    rows = others.select("block", "doc_id", "first", "ties").union(centres)
-    wanted = rows.select("doc_id").distinct()
-    texts = stored(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "passage-texts")
-    return gathered(rows.join(texts, "doc_id"), "block").mapInArrow(
-        _passages(least, percent),
-        "doc_id long, start_word long, end_word long, first_doc_id long, first_start long, first_end long, similarity double",
-    )
+    members = stored(texts.mapInArrow(_picks(run), "key long, doc_id long, place int").join(shared, "key"), "passage-picks")
+    firsts = members.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("f"))
+    ties = members.join(firsts, "key").where("doc_id != f.doc_id")
+    ties = ties.select(F.col("f.doc_id").alias("first"), "doc_id", "place", F.col("f.place").alias("at"), "key")
+    texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "passage-texts")
+    found = stored(_compared(ties, texts, least, percent), "passages")
+    apart = found.where("key is not null").select("key", "doc_id", F.col("start_word").cast("int").alias("place"))
+    more = _compared(_remaining_ties(members, apart, texts, least, percent), texts, least, percent)
+    return _direct(stored(found.union(more).where("key is null").drop("key"), "passage-links"))
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,18 @@ def test_pieces_in_earlier_documents_hide_no_passage(spark, pieces):
     assert len(pairs) >= 0.97 * PAIRS
 
 
+def test_pieces_in_earlier_documents_hide_no_changed_passage(spark):
+    texts = {}
+    for n in range(PAIRS):
+        shared = prose(10_000 + n, WORDS)
+        for k, piece in enumerate((shared[:30], shared[31:])):
+            texts[k * PAIRS + n] = " ".join(prose(20_000 + 10 * n + k, 70) + piece + prose(40_000 + 10 * n + k, 70))
+        for k, word in ((5, shared[30]), (6, "changed")):
+            texts[k * PAIRS + n] = " ".join(prose(60_000 + 10 * n + k, 50) + shared[:30] + [word] + shared[31:] + prose(80_000 + 10 * n + k, 80))
+    found = {(r.first_doc_id, r.doc_id) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(5 * PAIRS + n, 6 * PAIRS + n) for n in range(PAIRS)}
+
+
 def test_runs_do_not_cross_texts():
     values = np.array([0, 5, 6, 7, 0, 5, 6, 0], np.uint64)
     runs = long_runs(values, 2)

@@ -39,10 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, as packed little-endian 32-bit integers."""
-    ids = byte_bpe.bpe_encoded(F.col("text"), byte_bpe.default_rank_file())
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn(
-        "n_tokens", F.expr("cast(octet_length(ids) div 4 as long)")
-    )
+    encoded = byte_bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"), byte_bpe.default_rank_file())
+    return encoded.withColumn("n_tokens", F.expr("cast(octet_length(ids) div 4 as long)"))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -24,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from millrace.llm.words import cuts
+from millrace.llm.words import cuts, slices
 from millrace.sources.tables import read_table
 
 #: How texts are split before merging: contractions, words, numbers, signs and blanks.
@@ -36,7 +37,7 @@ _NONE = np.iinfo(np.int32).max
 #: Pieces beyond this many bytes are merged with a heap: a matrix would cost the square of the length.
 _LONG = 256
 #: Encoded words that a task keeps for reuse; the cache starts anew beyond that.
-_KEPT = 400_000
+_KEPT = 200_000
 #: Bytes of text encoded at once, which is what sets a task's memory.
 _TOGETHER = 1 << 20
 
@@ -217,8 +218,9 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
-def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> list[bytes]:
-    return [ids for a, b in cuts(texts, _TOGETHER) for ids in vocabulary.encode(texts.slice(a, b - a))]
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    parts = (pa.array(vocabulary.encode(texts.slice(a, b - a)), pa.binary()) for a, b in cuts(texts, _TOGETHER))
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
 
 def bpe_encoded(text: Column, rank_file: str) -> Column:
@@ -232,11 +234,36 @@ def bpe_encoded(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoded(_vocabulary(ranks), texts), pa.binary())
+        return _encoded(_vocabulary(ranks), texts)
 
     return encode(text)
 
 
+def _ids_for_text(ranks: bytes):
+    """Rows with the ids of ``text`` in its place, a part of a batch at a time."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(ranks)
+        for batch in batches:
+            others = [c for c in batch.schema.names if c != "text"]
+            for part in slices(batch, limit=_TOGETHER):
+                ids = pa.array(vocabulary.encode(part.column("text")), pa.binary())
+                yield pa.record_batch([*(part.column(c) for c in others), ids], [*others, "ids"])
+
+    return encode
+
+
+def with_token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``docs`` with packed token ``ids``, as ``bpe_encoded`` gives them, in place of their ``text``.
+
+    Ids leave a task as soon as a megabyte of text is encoded, so it never holds those of a whole batch.
+    """
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+    fields = [f for f in docs.schema if f.name != "text"]
+    return docs.mapInArrow(_ids_for_text(ranks), StructType([*fields, StructField("ids", BinaryType())]))
+
+
 def bpe_round_trip(text: Column, rank_file: str) -> Column:
     """A text's packed token ids, and the bytes that they decode to, as ``ids`` and ``decoded``.
 
@@ -250,7 +277,7 @@ def bpe_round_trip(text: Column, rank_file: str) -> Column:
     def both(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(ranks)
         ids = _encoded(vocabulary, texts)
-        columns = [pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.binary())]
+        columns = [ids, pa.array((vocabulary.decode(x.as_py()) for x in ids), pa.binary())]
         return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
     return both(text)

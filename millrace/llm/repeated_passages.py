@@ -277,12 +277,23 @@ def _surroundings(reach: int):
     return cut
 
 
+def _wide(there: np.ndarray, at: int, least: int, percent: int) -> np.ndarray:
+    """For each row, whether ``_widest`` around ``at`` finds ``least`` values or more."""
+    total = np.cumsum(np.where(there, 100 - percent, -2 * percent), axis=1, dtype=np.int32)
+    never = np.iinfo(np.int32).max
+    ends = np.maximum.accumulate(np.where(there, total, -never)[:, ::-1], axis=1)[:, ::-1]
+    begins = np.arange(min(at + 1, there.shape[1] - least + 1))
+    before = np.where(there, total - (100 - percent), never)[:, begins]
+    return (ends[:, np.maximum(at, begins + least - 1)] >= before).any(axis=1)
+
+
 def _pairs(least: int, percent: int):
     """Within a block, links every asked row to rows of other labels that have a passage around the pick too.
 
-    Rows that earlier links have joined are not linked again.
+    Rows that earlier links have joined are not linked again. Stretches lie in a matrix with their picks in
+    one column, so that one is compared with many at once; few need the whole comparison after that.
     """
-    enough = least_common(least, percent)
+    enough, reach = least_common(least, percent), least + SHINGLE
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, "block"):
@@ -290,23 +301,34 @@ def _pairs(least: int, percent: int):
             root = np.unique(block.column("label").to_numpy(), return_inverse=True)[1]
             around = block.column("around").to_pylist()
             alike = np.unique(np.array([hash(x) for x in around]), return_inverse=True)[1]
-            bounds = np.cumsum([0, *(len(x) // 8 for x in around)])
+            lengths = np.array([len(x) // 8 for x in around])
+            bounds = np.append(0, np.cumsum(lengths))
             known, numbers = np.unique(np.frombuffer(b"".join(around), U64), return_inverse=True)
-            ends = np.repeat(bounds[1:], np.diff(bounds))
-            within = np.flatnonzero(np.arange(len(numbers)) + least <= ends)
+            grid = np.full((len(docs), 2 * reach + 1), len(known))
+            grid[np.repeat(np.arange(len(docs)), lengths), np.arange(len(numbers)) + np.repeat(reach - middle - bounds[:-1], lengths)] = numbers
+            others = np.flatnonzero(~asked)
+            rank = np.full(len(known) + 1, -1)
             found, differ = [], set()
             for q in np.flatnonzero(asked):
+                near = others[(docs[others] != docs[q]) & (root[others] != root[q])]
+                own = grid[q]
+                rank[own] = np.arange(len(own))
+                rank[-1] = -1
+                hits = rank[grid[near]]
+                some = np.count_nonzero(hits >= 0, axis=1) >= enough
+                near, hits = near[some], hits[some]
+                some = _wide(hits >= 0, reach, least, percent)
+                near, hits = near[some], hits[some]
+                has = np.zeros((len(near), len(own) + 1), bool)
+                has[np.arange(len(near))[:, None], hits] = True
+                has[:, -1] = False
+                near = near[_wide(has[:, rank[own]], reach, least, percent)]
+                rank[own] = -1
                 own = numbers[bounds[q] : bounds[q + 1]]
-                there = np.zeros(len(known), np.int32)
-                there[own] = 1
-                total = np.append(0, np.cumsum(there[numbers]))
-                common = np.zeros(len(numbers), np.int32)
-                common[within] = total[within + least] - total[within]
-                near = np.maximum.reduceat(common, bounds[:-1]) >= enough
-                for i in np.flatnonzero(near & ~asked & (docs != docs[q]) & (root != root[q])):
+                for i in near:
                     if root[i] != root[q] and (alike[q], alike[i]) not in differ:
-                        kinds, other = np.unique(np.concatenate([own, numbers[bounds[i] : bounds[i + 1]]]), return_inverse=True)
-                        if _match(other[: len(own)], other[len(own) :], len(kinds), middle[q], middle[i], least, percent):
+                        kinds, both = np.unique(np.concatenate([own, numbers[bounds[i] : bounds[i + 1]]]), return_inverse=True)
+                        if _match(both[: len(own)], both[len(own) :], len(kinds), middle[q], middle[i], least, percent):
                             root[root == root[i]] = root[q]
                             a, b = sorted([(docs[q], places[q]), (docs[i], places[i])])
                             found.append((a[0], b[0], b[1], a[1]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from millrace.llm.repeated_passages import long_runs, repeated_passages
+from millrace.llm.repeated_passages import _wide, _widest, long_runs, repeated_passages
 from tests.llm.test_corpus import DOCS, frame, prose
 
 PAIRS, WORDS = 150, 60
@@ -52,3 +52,11 @@ def test_empty_table_repeated_rows_and_a_very_long_text(spark):
     rows = [(1, long, "s", 1, "x"), (2, " ".join(shared), "s", 1, "x"), (2, " ".join(shared), "s", 1, "x"), (3, None, "s", 1, "x")]
     found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
     assert [(r.doc_id, r.start_word, r.end_word, r.first_start) for r in found] == [(2, 0, 60, 100_000)]
+
+
+def test_stretches_tested_at_once_are_as_wide_as_one_by_one():
+    there = np.random.default_rng(1).random((2_000, 41)) < np.linspace(0.5, 1, 2_000)[:, None]
+    there[:, 20] = True
+    bounds = [_widest(row, 20, 80) for row in there]
+    wide = [b - a + 1 >= 15 for a, b in bounds]
+    assert _wide(there, 20, 15, 80).tolist() == wide and 0 < sum(wide) < len(wide)
